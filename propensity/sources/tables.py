@@ -99,3 +99,17 @@ def read_current(spark: SparkSession, table_path: str, schema=None, fmt: str = "
 
 def has_current(spark: SparkSession, table_path: str) -> bool:
     return current_version_path(spark, table_path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single file as a
+    glob that matches exactly that file in its folder."""
+    if is_directory(spark, path):
+        return path
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"
