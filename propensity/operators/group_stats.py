@@ -43,12 +43,13 @@ def coupon_stats(rows: DataFrame, missing: str = "propagate") -> DataFrame:
     )
 
 
-def user_merchant_stats(rows: DataFrame) -> DataFrame:
-    """Per (user, merchant): receipts and distinct coupons."""
-    return rows.groupBy("user_id", "merchant_id").agg(
-        _rows().alias("user_merchant_receipt_cnt"),
-        F.count_distinct("coupon_id").alias("user_merchant_coupon_cnt"),
-    )
+def user_merchant_stats(rows: DataFrame, first_name: str | None = None) -> DataFrame:
+    """Per (user, merchant): receipts and distinct coupons; with ``first_name``,
+    also the earliest receipt day under that name."""
+    aggs = [_rows().alias("user_merchant_receipt_cnt"), F.count_distinct("coupon_id").alias("user_merchant_coupon_cnt")]
+    if first_name:
+        aggs.append(F.min("received_on").alias(first_name))
+    return rows.groupBy("user_id", "merchant_id").agg(*aggs)
 
 
 def row_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

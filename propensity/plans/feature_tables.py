@@ -31,6 +31,9 @@ from propensity.sources.tables import commit_version, has_current, materialize,
 
 PERIOD_ORDER = ["train", "validate", "score"]
 
+# Bump when the feature logic changes, so stored tables are rebuilt.
+FEATURE_LOGIC_VERSION = "1"
+
 
 def period_feature_table(rows: DataFrame, period: Period, all_ranks: bool = False) -> DataFrame:
     """Feature table of one period from its label-window rows (written once first)."""
@@ -116,7 +119,10 @@ def _row_hash(cols: list[str]) -> Column:
 
 
 def period_fingerprints(labelled: DataFrame, offers: DataFrame) -> dict[str, tuple[int, str]]:
-    """(row count, multiset hash) of each period's label-window input, in one pass per log."""
+    """(row count, multiset hash) of each period's label-window input, in one pass per log.
+
+    The hash is tagged with the feature-logic version.
+    """
     rcols = list(CLEAN_RECEIPT_SCHEMA.fieldNames())
     h = _row_hash(rcols)
     aggs = []
@@ -128,10 +134,11 @@ def period_fingerprints(labelled: DataFrame, offers: DataFrame) -> dict[str, tup
     r = labelled.agg(*aggs).first()
     ocols = list(CLEAN_OFFER_SCHEMA.fieldNames())
     o = offers.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_hash(ocols)).alias("h")).first()
+    tag = f"v{FEATURE_LOGIC_VERSION}:"
     return {
-        "train": (int(r["train_n"]), str(r["train_h"])),
-        "validate": (int(r["validate_n"]), str(r["validate_h"])),
-        "score": (int(o["n"]), str(o["h"])),
+        "train": (int(r["train_n"]), tag + str(r["train_h"])),
+        "validate": (int(r["validate_n"]), tag + str(r["validate_h"])),
+        "score": (int(o["n"]), tag + str(o["h"])),
     }
 
 

@@ -25,6 +25,7 @@ from propensity.plans.common import label_window_rows, labelled_receipts, prepar
 from propensity.schema import CLEAN_RECEIPT_COLUMNS, PREPARED_EXTRA_COLUMNS
 from propensity.sources.raw_logs import clean_receipts
 from propensity.plans.common import RECEIPTS, table_path
+from propensity.sources.tables import materialize
 
 LABELLED_COLUMNS = CLEAN_RECEIPT_COLUMNS + PREPARED_EXTRA_COLUMNS + ["label"]
 
@@ -65,7 +66,8 @@ def window_gap(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.gap_st
 def window_features(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                     days: int = LABEL_DAYS) -> DataFrame:
     """Statistics, first-receipt flag and ranks attached to every label-window row."""
-    return _window_features(label_window_rows(spark, data_dir, start, days))
+    rows = materialize(label_window_rows(spark, data_dir, start, days), "window")
+    return _window_features(rows)
 
 
 def calendar_features(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
