@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.dates import weekday
@@ -39,6 +39,32 @@ def weekday_redemption_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return redemption_rate(labelled_receipts(spark, data_dir), weekday("received_on"), "weekday")
 
 
+def redemption_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from receipt to purchase of used coupons, with the running share redeemed by then.
+
+    One row per delay in days (negative when the purchase is dated before the
+    receipt) over the whole cleaned training log: used_cnt rows, and
+    cumulative_share, the share of all used coupons redeemed within that
+    delay -- the curve from which a label horizon is chosen.  The running sum
+    runs over the per-delay table, whose size is bounded by the log's day span.
+    """
+    used = labelled_receipts(spark, data_dir).where(
+        F.col("received_on").isNotNull() & F.col("consumed_on").isNotNull()
+    )
+    per_delay = used.groupBy(F.datediff("consumed_on", "received_on").alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("used_cnt")
+    )
+    running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return per_delay.select(
+        "delay_days",
+        "used_cnt",
+        (F.sum("used_cnt").over(running).cast("double") / F.sum("used_cnt").over(everything).cast("double")).alias(
+            "cumulative_share"
+        ),
+    )
+
+
 def merchant_user_cnt_approx(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                              days: int = LABEL_DAYS) -> DataFrame:
     """Estimated distinct recipients per merchant of a label window, from mergeable sketches."""
@@ -56,3 +82,12 @@ FROM labelled WHERE received_on IS NOT NULL GROUP BY 1"""
 REDEMPTION_RATE_BY_DISCOUNT_SQL = _rate_sql("discount_spec", "discount_spec")
 REDEMPTION_RATE_BY_DISTANCE_SQL = _rate_sql("distance", "distance")
 WEEKDAY_REDEMPTION_RATE_SQL = _rate_sql("CAST(isodow(received_on) - 1 AS INTEGER)", "weekday")
+
+REDEMPTION_DELAY_PROFILE_SQL = f"""WITH {R.LABELLED},
+per_delay AS (
+  SELECT CAST(consumed_on - received_on AS INTEGER) AS delay_days, count(*) AS used_cnt
+  FROM labelled WHERE received_on IS NOT NULL AND consumed_on IS NOT NULL GROUP BY 1
+)
+SELECT delay_days, used_cnt,
+       CAST(sum(used_cnt) OVER (ORDER BY delay_days) AS DOUBLE) / sum(used_cnt) OVER () AS cumulative_share
+FROM per_delay"""
