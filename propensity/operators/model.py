@@ -170,6 +170,10 @@ def round_margins(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
     leaf_values, _ = tree_table(model, spark)
     vec = _vectors(assemble_features(table)).withColumn("_row", F.monotonically_increasing_id())
     vec = materialize(vec.select("_row", F.col("label").cast("int").alias("label"), "features"), "margin-rows")
+    # Partition the (unique) rows by id before exploding them into one row per
+    # round: the running sum per row then reuses this partitioning, so the
+    # rows x rounds table is never shuffled.
+    vec = vec.repartition("_row")
     leaves = model.copy().setLeafCol("_leaves").transform(vec).select(
         "_row", "label", F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")
     ).withColumn("leaf", F.col("_leaf").cast("int"))

@@ -17,7 +17,7 @@ from propensity.operators.features import feature_table as _feature_table
 from propensity.operators.periods import PERIODS, SCORE, TRAIN, VALIDATE, Period, day_in_range
 from propensity.plans import reference_sql as R
 from propensity.plans.common import OFFERS, RECEIPTS, label_window_rows, prepared_offers, table_path
-from propensity.plans.ingest import store_validated
+from propensity.plans.ingest import read_clean, store_validated
 from propensity.operators.prepare import add_label, prepare
 from propensity.schema import (
     CLEAN_OFFER_SCHEMA,
@@ -99,12 +99,15 @@ def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "period_tables")
     store_validated(read_raw_receipts(spark, table_path(data_dir, RECEIPTS)), "receipts", f"{out}/receipt_log")
     store_validated(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers", f"{out}/offer_log")
-    labelled = add_label(prepare(read_current(spark, f"{out}/receipt_log/clean", CLEAN_RECEIPT_SCHEMA)))
-    offers = prepare(read_current(spark, f"{out}/offer_log/clean", CLEAN_OFFER_SCHEMA))
+    offers = prepare(read_clean(spark, f"{out}/offer_log", "offers"))
     for name in PERIOD_ORDER:
         period = PERIODS[name]
-        table = period_feature_table(_period_rows(labelled, offers, period), period)
-        commit_version(table, f"{out}/tables/{name}")
+        if period.label_start is None:
+            rows = offers
+        else:
+            clean = read_clean(spark, f"{out}/receipt_log", "receipts", period.label_start, period.label_days)
+            rows = _period_rows(add_label(prepare(clean)), offers, period)
+        commit_version(period_feature_table(rows, period), f"{out}/tables/{name}")
     return read_period_tables(spark, f"{out}/tables")
 
 

@@ -77,13 +77,17 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{done[-1]:08d}"
 
 
-def commit_version(df: DataFrame, table_path: str, fmt: str = "parquet", **options) -> str:
+def commit_version(df: DataFrame, table_path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                   **options) -> str:
     """Write ``df`` as the next version of the table; return the version's path."""
     spark = df.sparkSession
     numbers = [n for n, _ in _versions(spark, table_path)]
     nxt = (numbers[-1] + 1) if numbers else 1
     path = f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{nxt:08d}"
-    df.write.mode("errorifexists").options(**options).format(fmt).save(path)
+    writer = df.write.mode("errorifexists").options(**options).format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
