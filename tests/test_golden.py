@@ -121,3 +121,23 @@ def test_null_key_in_window_raises(spark):
     broken = rows.withColumn("merchant_id", F.when(F.col("user_id") == 3, None).otherwise(F.col("merchant_id")))
     with pytest.raises(Exception):
         feature_table(broken).collect()
+
+
+def test_feature_table_ignores_row_order_and_partitioning(spark, medium_dir):
+    from propensity.plans.common import label_window_rows
+
+    rows = label_window_rows(spark, medium_dir, TRAIN.label_start, TRAIN.label_days)
+    a = feature_table(rows.repartition(3))
+    b = feature_table(rows.repartition(11, "coupon_id").sortWithinPartitions(F.rand(5)))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fill_defaults(spark):
+    from propensity.operators.features import fill_defaults
+
+    df = spark.createDataFrame([(None, None, None, None)],
+                               "user_receipt_cnt long, user_distance_mean double, user_rate_rank_asc double, "
+                               "user_merchant_is_first int")
+    r = fill_defaults(df).first()
+    assert (r[0], r[1], r[2], r[3]) == (0, -1.0, 0.0, 0)
