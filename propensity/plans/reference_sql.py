@@ -8,8 +8,6 @@ and the test suite compares each job with its statement.
 
 from __future__ import annotations
 
-from propensity.schema import FEATURE_COLUMNS
-
 DAY_OK = r"(regexp_full_match({c}, '[0-9]{{8}}(\.0)?') AND try_strptime(substr({c}, 1, 8), '%Y%m%d') IS NOT NULL)"
 DISC_OK = r"regexp_full_match({c}, '[0-9]*[1-9][0-9]*:[0-9]+|[0-9]+(\.[0-9]*)?|\.[0-9]+')"
 

@@ -9,14 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.operators import group_stats as G
 from propensity.operators.calendar import add_calendar
 from propensity.operators.features import window_features as _window_features
 from propensity.operators.periods import GAP_DAYS, HISTORY_DAYS, LABEL_DAYS, TRAIN
 from propensity.operators.periods import window_gap as _window_gap
-from propensity.operators.periods import window_history as _window_history
 from propensity.operators.prepare import onehot_distance as _onehot_distance
 from propensity.operators.prepare import prepare
 from propensity.operators.ranks import RANK_SPECS, midrank_table, with_rank_values
