@@ -9,6 +9,7 @@ back, so the many aggregates over them each scan only the columns they use.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,17 +101,30 @@ def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     store_validated(read_raw_receipts(spark, table_path(data_dir, RECEIPTS)), "receipts", f"{out}/receipt_log")
     store_validated(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers", f"{out}/offer_log")
     offers = prepare(read_clean(spark, f"{out}/offer_log", "offers"))
-    for name in PERIOD_ORDER:
+
+    def build(name: str) -> str:
         period = PERIODS[name]
         if period.label_start is None:
             rows = offers
         else:
             clean = read_clean(spark, f"{out}/receipt_log", "receipts", period.label_start, period.label_days)
             rows = _period_rows(add_label(prepare(clean)), offers, period)
-        commit_version(period_feature_table(rows, period), f"{out}/tables/{name}")
+        return commit_version(period_feature_table(rows, period), f"{out}/tables/{name}")
+
+    run_concurrently(build, PERIOD_ORDER)
     return read_period_tables(spark, f"{out}/tables")
 
 
+def run_concurrently(fn, names: list[str]) -> list:
+    """Run independent Spark jobs from a few threads, so their stages share the cluster.
+
+    The periods read disjoint inputs and write separate tables; an error in
+    any of them is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return list(pool.map(fn, names))
+
+
 # Incremental refresh ---------------------------------------------------------
 
 
@@ -168,18 +182,20 @@ def refresh_period_tables(spark: SparkSession, data_dir: str, store_dir: str | N
         for row in read_current(spark, manifest_path).collect():
             known[row["period"]] = (int(row["rows"]), row["fingerprint"])
 
-    labelled = add_label(prepare(clean_r))
     offers = prepare(offers_clean)
-    for name in PERIOD_ORDER:
-        table_dir = f"{store_dir}/tables/{name}"
-        if known.get(name) == prints[name] and has_current(spark, table_dir):
-            continue
+    stale = [n for n in PERIOD_ORDER
+             if not (known.get(n) == prints[n] and has_current(spark, f"{store_dir}/tables/{n}"))]
+
+    def rebuild(name: str) -> str:
         period = PERIODS[name]
         if period.label_start is not None:
             rows = label_window_rows(spark, data_dir, period.label_start, period.label_days)
         else:
             rows = offers
-        commit_version(period_feature_table(rows, period), table_dir)
+        return commit_version(period_feature_table(rows, period), f"{store_dir}/tables/{name}")
+
+    if stale:
+        run_concurrently(rebuild, stale)
     manifest = spark.createDataFrame(
         [(n, prints[n][0], prints[n][1]) for n in PERIOD_ORDER], "period string, rows long, fingerprint string"
     )
