@@ -83,49 +83,58 @@ def onehot_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_receipt_stats(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                        days: int = LABEL_DAYS) -> DataFrame:
+    """Per user: receipts, distinct discount texts, strict mean/max/min/variance of distance."""
     return G.user_stats(label_window_rows(spark, data_dir, start, days))
 
 
 def merchant_receipt_stats(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                            days: int = LABEL_DAYS) -> DataFrame:
+    """Per merchant: distinct recipients and strict mean distance."""
     return G.merchant_stats(label_window_rows(spark, data_dir, start, days))
 
 
 def coupon_receipt_stats(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                          days: int = LABEL_DAYS) -> DataFrame:
+    """Per coupon: distinct recipients, strict mean and population variance of distance."""
     return G.coupon_stats(label_window_rows(spark, data_dir, start, days))
 
 
 def user_merchant_stats(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                         days: int = LABEL_DAYS) -> DataFrame:
+    """Per (user, merchant): receipts and distinct coupons."""
     return G.user_merchant_stats(label_window_rows(spark, data_dir, start, days))
 
 
 def user_coupon_receipt_cnt(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                             days: int = LABEL_DAYS) -> DataFrame:
+    """Per (user, coupon): how many times the user received the coupon."""
     rows = label_window_rows(spark, data_dir, start, days)
     return G.row_counts(rows, ["user_id", "coupon_id"], "user_coupon_receipt_cnt")
 
 
 def user_day_receipt_cnt(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                          days: int = LABEL_DAYS) -> DataFrame:
+    """Per (user, receipt day): coupons received that day."""
     rows = label_window_rows(spark, data_dir, start, days)
     return G.row_counts(rows, ["user_id", "received_on"], "user_day_receipt_cnt")
 
 
 def merchant_day_receipt_cnt(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                              days: int = LABEL_DAYS) -> DataFrame:
+    """Per (merchant, receipt day): coupons of the merchant received that day."""
     rows = label_window_rows(spark, data_dir, start, days)
     return G.row_counts(rows, ["merchant_id", "received_on"], "merchant_day_receipt_cnt")
 
 
 def earliest_per_group(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                        days: int = LABEL_DAYS) -> DataFrame:
+    """Per (user, merchant): the earliest receipt day in the window."""
     return G.earliest_per_group(label_window_rows(spark, data_dir, start, days))
 
 
 def user_merchant_is_first(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                            days: int = LABEL_DAYS) -> DataFrame:
+    """Flag every window row on its (user, merchant) pair's earliest receipt day."""
     rows = G.mark_first(label_window_rows(spark, data_dir, start, days))
     return rows.select("user_id", "merchant_id", "coupon_id", "received_on", "user_merchant_is_first")
 
@@ -150,18 +159,21 @@ def _ranks(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def user_ranks(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                days: int = LABEL_DAYS) -> DataFrame:
+    """Tie-averaged ranks within each user by distance, receipt day, rate and minimum spend."""
     rows = label_window_rows(spark, data_dir, start, days)
     return _ranks(rows, ["user_distance", "user_received", "user_rate", "user_min_spend"])
 
 
 def merchant_ranks(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                    days: int = LABEL_DAYS) -> DataFrame:
+    """Tie-averaged ranks within each merchant by distance, receipt day, rate and minimum spend."""
     rows = label_window_rows(spark, data_dir, start, days)
     return _ranks(rows, ["merchant_distance", "merchant_received", "merchant_rate", "merchant_min_spend"])
 
 
 def coupon_ranks(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                  days: int = LABEL_DAYS) -> DataFrame:
+    """Tie-averaged ranks within each coupon by distance and receipt day."""
     rows = label_window_rows(spark, data_dir, start, days)
     return _ranks(rows, ["coupon_distance", "coupon_received"])
 

@@ -141,3 +141,11 @@ def test_fill_defaults(spark):
                                "user_merchant_is_first int")
     r = fill_defaults(df).first()
     assert (r[0], r[1], r[2], r[3]) == (0, -1.0, 0.0, 0)
+
+
+def test_empty_window_gives_full_schema(spark):
+    rows = window_label(_labelled_with_n(spark).drop("n"), TRAIN.label_start).where(F.lit(False))
+    table = feature_table(rows)
+    assert table.count() == 0 and len(table.columns) == 52
+    wide = attach_window_features(rows)
+    assert wide.count() == 0 and "coupon_received_rank_desc" in wide.columns
