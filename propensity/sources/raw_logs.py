@@ -55,14 +55,28 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A log stored as a few unsplittable files would otherwise be validated by
+    a handful of tasks.  Only inputs with fewer splits than cores are spread,
+    so the extra shuffle is bounded by cores times the split size; large
+    inputs already have enough splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_receipts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The training log with its declared raw schema (seven columns)."""
-    return _read(spark, path, RAW_RECEIPT_SCHEMA, fmt)
+    return spread(_read(spark, path, RAW_RECEIPT_SCHEMA, fmt))
 
 
 def read_raw_offers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The scoring log with its declared raw schema (six columns)."""
-    return _read(spark, path, RAW_OFFER_SCHEMA, fmt)
+    return spread(_read(spark, path, RAW_OFFER_SCHEMA, fmt))
 
 
 def _reasons(flags: list[tuple[str, Column]]) -> Column:
@@ -111,20 +125,24 @@ def _clean_columns(kind: str) -> list[Column]:
     return cols
 
 
-def good_rows(raw: DataFrame, kind: str) -> DataFrame:
-    """Typed rows that pass validation (repeats kept)."""
+def is_bad(kind: str) -> Column:
+    """True for a row with at least one fault."""
     flags = receipt_fault_flags() if kind == "receipts" else offer_fault_flags()
     bad = F.lit(False)
     for _, cond in flags:
         bad = bad | F.coalesce(cond, F.lit(False))
-    return raw.where(~bad).select(_clean_columns(kind))
+    return bad
+
+
+def good_rows(raw: DataFrame, kind: str) -> DataFrame:
+    """Typed rows that pass validation (repeats kept)."""
+    return raw.where(~is_bad(kind)).select(_clean_columns(kind))
 
 
 def bad_rows(raw: DataFrame, kind: str) -> DataFrame:
     """Raw rows that fail validation, unchanged, with their ``reasons``."""
     cols = RAW_RECEIPT_COLUMNS if kind == "receipts" else RAW_OFFER_COLUMNS
-    tagged = with_reasons(raw.select(cols), kind)
-    return tagged.where(F.size("reasons") > 0)
+    return with_reasons(raw.select(cols).where(is_bad(kind)), kind)
 
 
 def clean_receipts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
