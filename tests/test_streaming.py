@@ -71,3 +71,13 @@ def test_merchant_day_counts_over_restarts(spark, split):
     want = (good_rows(raw, "receipts").where(F.col("received_on").isNotNull())
             .groupBy("merchant_id", "received_on").count())
     assert _multiset(got) == _multiset(want)
+
+
+def test_offer_stream_equals_batch_ingest(spark, small_dir, tmp_path):
+    from propensity.sources.raw_logs import read_raw_offers
+
+    out = str(tmp_path / "offers")
+    got = ingest.stream_offer_ingest(spark, small_dir, out, str(tmp_path / "ckpt"))
+    raw = read_raw_offers(spark, table_path(small_dir, "coupon_offers"))
+    assert _multiset(got) == _multiset(good_rows(raw, "offers"))
+    assert ingest.read_quarantined(spark, out, "offers").count() == bad_rows(raw, "offers").count()

@@ -71,3 +71,18 @@ def test_prepare_rules(spark):
     assert [r["discount_rate"] for r in out][:3] == [0.75, 0.75, 0.9]
     assert out[3]["discount_rate"] is None
     assert out[0]["iso_weekday"] == 7
+
+
+@pytest.mark.parametrize("table, kind", [("coupon_receipts", "receipts"), ("coupon_offers", "offers")])
+def test_every_raw_row_is_kept_or_quarantined(spark, data_root, table, kind):
+    import os
+
+    from propensity.sources.raw_logs import read_raw_offers, read_raw_receipts
+
+    for folder in ("sf0.001", "odd"):
+        path = f"{data_root}/{folder}/{table}.parquet"
+        if not os.path.exists(path):
+            continue
+        reader = read_raw_receipts if kind == "receipts" else read_raw_offers
+        raw = reader(spark, path)
+        assert good_rows(raw, kind).count() + bad_rows(raw, kind).count() == raw.count()
