@@ -25,9 +25,9 @@ def is_threshold(spec: Column | str) -> Column:
 
 
 def min_spend(spec: Column | str) -> Column:
-    """A of ``A:B``, else -1."""
+    """A of ``A:B``, else -1; null if A does not fit an int."""
     s = _col(spec)
-    return F.when(s.contains(":"), F.substring_index(s, ":", 1).cast("int")).otherwise(F.lit(-1))
+    return F.when(s.contains(":"), F.substring_index(s, ":", 1).try_cast("int")).otherwise(F.lit(-1))
 
 
 def discount_rate(spec: Column | str) -> Column:

@@ -66,7 +66,7 @@ def discount_columns(spec: str = "discount_spec") -> str:
     b = f"CAST(split_part({spec}, ':', 2) AS DOUBLE)"
     return (f"CASE WHEN contains({spec}, ':') THEN 1 ELSE 0 END AS is_threshold, "
             f"CASE WHEN contains({spec}, ':') THEN ({a} - {b}) / {a} ELSE CAST({spec} AS DOUBLE) END AS discount_rate, "
-            f"CASE WHEN contains({spec}, ':') THEN CAST(split_part({spec}, ':', 1) AS INTEGER) ELSE -1 END AS min_spend")
+            f"CASE WHEN contains({spec}, ':') THEN TRY_CAST(split_part({spec}, ':', 1) AS INTEGER) ELSE -1 END AS min_spend")
 
 
 def prepared_select(src: str, with_consumed: bool) -> str:

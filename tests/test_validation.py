@@ -86,3 +86,10 @@ def test_every_raw_row_is_kept_or_quarantined(spark, data_root, table, kind):
         reader = read_raw_receipts if kind == "receipts" else read_raw_offers
         raw = reader(spark, path)
         assert good_rows(raw, kind).count() + bad_rows(raw, kind).count() == raw.count()
+
+
+def test_huge_threshold_does_not_fail(spark):
+    df = spark.createDataFrame([("99999999999:5", 1)], "discount_spec string, distance int").withColumn(
+        "received_on", F.lit("2016-05-22").cast("date"))
+    r = prepare(df).first()
+    assert r["min_spend"] is None and r["is_threshold"] == 1 and r["discount_rate"] > 0.99
