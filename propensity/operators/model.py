@@ -1,11 +1,10 @@
 """Redemption model: feature vectors, boosted trees (MLlib), scores and ROC AUC.
 
-The classifier is MLlib's ``GBTClassifier`` with logistic loss.  ``REFERENCE_BOOSTING``
-mirrors the reference model (learning rate 0.01, depth 8, 2,000 rounds, row
+The classifier is MLlib's ``GBTClassifier`` with logistic loss.  ``FULL_BOOSTING``
+is the full-size model (learning rate 0.01, depth 8, 2,000 rounds, row
 subsample 0.9, column subsample 0.7 per tree and per level, i.e. about 0.49
 of the columns per split); MLlib samples columns per node and has no leaf
-penalty, so probabilities differ from other boosting libraries while the
-ranking task is the same.
+penalty, so it is judged by how well it ranks held-out receipts.
 
 ROC AUC is computed exactly (ties count half) with distributed prefix sums:
 scores are counted per distinct value, range-partitioned, summed within each
@@ -32,21 +31,21 @@ class BoostingSettings:
     max_depth: int = 8
     subsample: float = 0.9
     column_fraction: float = 0.49
-    # XGBoost's min_child_weight of 1 is a sum of p(1 - p) per row; at a
-    # positive rate near 10% that is about ten rows.
+    # A minimum leaf weight of 1, counted as a sum of p(1 - p) per row, is
+    # about ten rows at a positive rate near 10%.
     min_rows_per_node: int = 10
     max_bins: int = 32
     seed: int = 2016
     checkpoint_interval: int = 10
 
 
-# The reference model settings.
-REFERENCE_BOOSTING = BoostingSettings()
+# The full-size model.
+FULL_BOOSTING = BoostingSettings()
 # A cheap model for interactive runs: 50 shallow rounds with larger leaves.
 # MLlib gives the first tree full weight, so a few deep trees overfit where
 # 2,000 shrunken ones would average out; shallow trees keep the ranking
 # quality (hold-out ROC AUC about 0.65 at 2,500 rows) at a fortieth of the cost.
-QUICK_BOOSTING = replace(REFERENCE_BOOSTING, rounds=50, max_depth=3, min_rows_per_node=30)
+QUICK_BOOSTING = replace(FULL_BOOSTING, rounds=50, max_depth=3, min_rows_per_node=30)
 
 # Largest (rounds x leaves) table of leaf values that is broadcast.
 _LEAF_BROADCAST_LIMIT = 2_000_000
@@ -67,7 +66,7 @@ def _vectors(assembled: DataFrame) -> DataFrame:
     return assembled.select(*cols, array_to_vector("features").alias("features"))
 
 
-def classifier(settings: BoostingSettings = REFERENCE_BOOSTING) -> GBTClassifier:
+def classifier(settings: BoostingSettings = FULL_BOOSTING) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features",
         labelCol="_label",
@@ -86,7 +85,7 @@ def classifier(settings: BoostingSettings = REFERENCE_BOOSTING) -> GBTClassifier
     )
 
 
-def fit_boosted_trees(train_table: DataFrame, settings: BoostingSettings = REFERENCE_BOOSTING
+def fit_boosted_trees(train_table: DataFrame, settings: BoostingSettings = FULL_BOOSTING
                       ) -> GBTClassificationModel:
     """Fit the classifier on feature-table rows (label column ``label``)."""
     data = _vectors(assemble_features(train_table)).select(

@@ -9,7 +9,7 @@ from propensity.schema import FEATURE_TABLE_SCHEMA
 from propensity.sources.feature_store import scan_feature_table, sink_feature_table
 from propensity.sources.raw_logs import good_rows, read_raw_receipts
 
-# A small export with the original header names; values invented for the test.
+# A small export with its CSV header names; values invented for the test.
 EXPORT = """User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date
 1,10,100,20:5,0,20160516,20160531
 1,20,200,100:10,,20160522.0,null
