@@ -149,3 +149,19 @@ def test_empty_window_gives_full_schema(spark):
     assert table.count() == 0 and len(table.columns) == 52
     wide = attach_window_features(rows)
     assert wide.count() == 0 and "coupon_received_rank_desc" in wide.columns
+
+
+def test_rows_differing_only_in_label_both_stay(spark):
+    from propensity.functions.dates import parse_day_text
+
+    rows = [(1, 10, 100, "20:5", 0, "20160516", "20160531"), (1, 10, 100, "20:5", 0, "20160516", "20160620"),
+            (1, 10, 100, "20:5", 0, "20160516", "20160601")]
+    raw = spark.createDataFrame(rows, "user_id long, merchant_id long, coupon_id long, discount_rate string, "
+                                      "distance int, date_received string, date_consumed string")
+    typed = raw.select("user_id", "merchant_id", "coupon_id", F.col("discount_rate").alias("discount_spec"),
+                       "distance", parse_day_text("date_received").alias("received_on"),
+                       parse_day_text("date_consumed").alias("consumed_on"))
+    table = feature_table(window_label(add_label(prepare(typed)), TRAIN.label_start))
+    labels = sorted(r["label"] for r in table.collect())
+    assert labels == [0, 1]
+    assert {r["user_receipt_cnt"] for r in table.collect()} == {3}
