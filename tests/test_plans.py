@@ -35,3 +35,14 @@ def test_every_window_is_partitioned(spark, small_dir, capsys):
                 line = next(x for x in block.splitlines() if x.strip().startswith("Arguments:"))
                 partition = line.split("], [")[1].rstrip("]")
                 assert partition.strip(), block
+
+
+def test_no_cross_joins(spark, small_dir, capsys):
+    from propensity.plans import ingest, rates
+
+    jobs = [feature_tables.feature_table_all_ranks, feature_tables.period_label_summary,
+            feature_tables.check_stored_features, ingest.receipt_quality_report, rates.redemption_delay_profile,
+            windows.user_ranks, windows.coupon_ranks]
+    for job in jobs:
+        plan = _plan(job(spark, small_dir), capsys)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
