@@ -235,8 +235,14 @@ def period_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ).withColumn("period", F.lit(period.name))
         table = _feature_table(window, with_label=True)
         feats = table.agg(F.count(F.lit(1)).alias("feature_rows")).withColumn("period", F.lit(period.name))
-        parts.append(sizes.join(feats, "period"))
-    out = parts[0].unionByName(parts[1])
+        parts += [sizes, feats]
+    # One row per part; stacking them and grouping by period pairs them without a join.
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    measures = ["window_rows", "positive_rows", "distinct_users", "distinct_coupons", "distinct_merchants",
+                "feature_rows"]
+    out = stacked.groupBy("period").agg(*[F.max(m).alias(m) for m in measures])
     return out.select(
         "period",
         "window_rows",
