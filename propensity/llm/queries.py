@@ -12,8 +12,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from propensity.llm import packing, quality_rules, simhash, toxicity
-from propensity.sources.tables import materialize
+from propensity.llm import (nearest_neighbours, packing, quality_rules, simhash, token_counts, toxicity,
+                            web_archives)
+from propensity.sources.tables import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_END = 1
@@ -83,3 +84,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("doc_id", *[f"statistics.{c}" for c in counts],
                            quality_rules.base_failed(statistics).alias("base_failed"),
                            quality_rules.passes_rules(statistics, F.col("stratum"), cutoffs).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All pages written to web archives, made seekable and read back.
+
+    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, archive, offset``.  Of pages with equal
+    payloads the one with the smallest id is a response and the others revisit it.  The archives stay in ``folder``,
+    by default a new one in the cluster's shared folder.
+    """
+    folder = folder or scratch_path(spark, "archives")
+    records = web_archives.write_archives(table(spark, data_dir, "pages"), folder)
+    index = web_archives.normalise_archives(web_archives.first_copies(records), folder)
+    return web_archives.read_members(index).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "archive",
+        "offset")
+
+
+def token_count_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens",
+                         (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding: ``query_id, rank, vec_id, score``."""
+    vectors = table(spark, data_dir, "embeddings")
+    found = nearest_neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
+    return found.withColumnRenamed("id", "vec_id")
