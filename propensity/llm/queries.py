@@ -12,12 +12,22 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from propensity.llm import (nearest_neighbours, packing, quality_rules, simhash, token_counts, toxicity,
-                            web_archives)
+from propensity.llm import (license_scan, merge_pieces, nearest_neighbours, packing, quality_rules, simhash, token_counts,
+                            toxicity, url_filter, web_archives)
+from propensity.llm.license_texts import LICENSE_TEXTS
+from propensity.llm.url_filter import Rule
 from propensity.sources.tables import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_END = 1
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +123,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings")
     found = nearest_neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document: ``doc_id, notices``."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"), LICENSE_TEXTS).withColumnRenamed("id", "doc_id")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids under merge dropout, decoded again.
+
+    Returns ``doc_id, pieces, n_pieces, restored``; ``restored`` tells whether decoding gives the text back.
+    """
+    docs, model = table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir, PIECE_MODEL)
+    return merge_pieces.encode_texts(docs, model, dropout=0.1, seed=1).select(
+        F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"), "restored")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page's address: ``page_id, host, path, rule, verdict, block_score``."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
