@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Eight digits, optionally followed by ".0" as some exports write them.
-DAY_TEXT_PATTERN = r"^[0-9]{8}(\.0)?$"
+DAY_TEXT_PATTERN = r"\A[0-9]{8}(\.0)?\z"
 
 
 def _col(c: Column | str) -> Column:

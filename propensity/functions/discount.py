@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A valid discount text: "A:B" with unsigned integers and A > 0, or an unsigned
 # decimal number.  Nothing else (no white space, no other colon, no sign).
-VALID_DISCOUNT_PATTERN = r"^([0-9]*[1-9][0-9]*:[0-9]+|[0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+VALID_DISCOUNT_PATTERN = r"\A([0-9]*[1-9][0-9]*:[0-9]+|[0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

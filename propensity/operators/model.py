@@ -47,9 +47,6 @@ FULL_BOOSTING = BoostingSettings()
 # quality (hold-out ROC AUC about 0.65 at 2,500 rows) at a fortieth of the cost.
 QUICK_BOOSTING = replace(FULL_BOOSTING, rounds=50, max_depth=3, min_rows_per_node=30)
 
-# Largest (rounds x leaves) table of leaf values that is broadcast.
-_LEAF_BROADCAST_LIMIT = 2_000_000
-
 
 def assemble_features(table: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Ids, label (if present) and ``features``: the ordered array of doubles.
@@ -116,7 +113,10 @@ def roc_auc(scored: DataFrame, score_col: str = "prob", label_col: str = "label"
     counts = scored.groupBy(*groups, F.col(score_col).alias("_s")).agg(
         F.sum(y).alias("_pos"), (F.count(F.lit(1)) - F.sum(y)).alias("_neg")
     )
-    ordered = counts.repartitionByRange(n_ranges, *groups, "_s").withColumn("_range", F.spark_partition_id())
+    # Range bounds are sampled, so two evaluations may deal values out differently: the dealt
+    # table is stored before its ranges are both summed and joined.
+    ordered = materialize(
+        counts.repartitionByRange(n_ranges, *groups, "_s").withColumn("_range", F.spark_partition_id()), "auc-ranges")
     within = Window.partitionBy("_range", *groups).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(within), F.lit(0)))
     totals = ordered.groupBy("_range", *groups).agg(F.sum("_neg").alias("_range_neg"))
@@ -176,9 +176,7 @@ def round_margins(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
     leaves = model.copy().setLeafCol("_leaves").transform(vec).select(
         "_row", "label", F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")
     ).withColumn("leaf", F.col("_leaf").cast("int"))
-    bound = model.getNumTrees * (2 ** model.getMaxDepth())
-    values = F.broadcast(leaf_values) if bound <= _LEAF_BROADCAST_LIMIT else leaf_values
-    contrib = leaves.join(values, ["tree", "leaf"])
+    contrib = leaves.join(leaf_values, ["tree", "leaf"])
     running = Window.partitionBy("_row").orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return contrib.select(
         "_row", "label", (F.col("tree") + 1).alias("round"), F.sum("contribution").over(running).alias("margin")

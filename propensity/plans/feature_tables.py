@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators.features import feature_table as _feature_table
-from propensity.operators.periods import PERIODS, SCORE, TRAIN, VALIDATE, Period, day_in_range
+from propensity.operators.periods import PERIODS, SCORE, TRAIN, VALIDATE, Period, day_in_range, day_text
 from propensity.plans import reference_sql as R
 from propensity.plans.common import OFFERS, RECEIPTS, label_window_rows, prepared_offers, table_path
 from propensity.plans.ingest import read_clean, store_validated
@@ -27,8 +27,8 @@ from propensity.schema import (
     FEATURE_TABLE_SCHEMA,
     SCORE_TABLE_SCHEMA,
 )
-from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts
-from propensity.sources.tables import commit_version, has_current, materialize, read_current, scratch_path, shared_root
+from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts, received_text_between
+from propensity.sources.tables import commit_version, has_current, lasting_root, materialize, read_current, scratch_path
 
 PERIOD_ORDER = ["train", "validate", "score"]
 
@@ -170,8 +170,11 @@ def refresh_period_tables(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     if store_dir is None:
         tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        store_dir = f"{shared_root(spark)}/propensity/refresh-{tag}"
-    raw_r = read_raw_receipts(spark, table_path(data_dir, RECEIPTS))
+        store_dir = f"{lasting_root(spark)}/propensity/refresh-{tag}"
+    first = min(PERIODS[n].label_start for n in ("train", "validate"))
+    last = max(PERIODS[n].label_end() for n in ("train", "validate"))
+    raw_r = read_raw_receipts(spark, table_path(data_dir, RECEIPTS)).where(
+        received_text_between(day_text(first), day_text(last)))
     clean_r = good_rows(raw_r, "receipts")
     offers_clean = good_rows(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers")
     prints = period_fingerprints(clean_r, offers_clean)

@@ -135,7 +135,7 @@ def earliest_per_group(spark: SparkSession, data_dir: str, start: dt.date = TRAI
 def user_merchant_is_first(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
                            days: int = LABEL_DAYS) -> DataFrame:
     """Flag every window row on its (user, merchant) pair's earliest receipt day."""
-    rows = G.mark_first(label_window_rows(spark, data_dir, start, days))
+    rows = G.mark_first(materialize(label_window_rows(spark, data_dir, start, days), "window"))
     return rows.select("user_id", "merchant_id", "coupon_id", "received_on", "user_merchant_is_first")
 
 
@@ -148,7 +148,8 @@ RANK_OUTPUT_COLUMNS = ["user_id", "merchant_id", "coupon_id", "discount_spec", "
 
 
 def _ranks(rows: DataFrame, names: list[str]) -> DataFrame:
-    base = with_rank_values(rows)
+    # Stored once: every rank reads these rows, not the raw log.
+    base = materialize(with_rank_values(rows), "rank-rows")
     out = base
     for name in names:
         keys, value = RANK_SPECS[name]

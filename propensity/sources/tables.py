@@ -14,12 +14,16 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "version="
+# Folders that ``materialize`` made in this process.
+_scratch: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +38,11 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder as configured, the same in every session; ``shared_root`` is new each time."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared root, unique to this call."""
     return f"{shared_root(spark)}/propensity/{name}-{uuid.uuid4().hex[:12]}"
@@ -43,10 +52,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return it read back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if not _scratch:
+        atexit.register(release_scratch, spark)
+    _scratch.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Delete what ``materialize`` has written in this process; runs by itself when the process ends.
+
+    DataFrames built on it cannot be read afterwards.
+    """
+    while _scratch:
+        path = _scratch.pop()
+        try:
+            fs, p = _fs(spark, path)
+            fs.delete(p, True)
+        except (Py4JError, OSError):  # the session's JVM has ended before the process
+            return
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -21,8 +21,11 @@ from propensity.sources.tables import scratch_path, stream_source_path
 
 
 def start_merchant_day_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                              files_per_batch: int = 1, available_now: bool = True):
-    stream = spark.readStream.schema(RAW_RECEIPT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source_path(spark, source))
+                              files_per_batch: int | None = None, available_now: bool = True):
+    reader = spark.readStream.schema(RAW_RECEIPT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(stream_source_path(spark, source))
     counts = (
         good_rows(stream, "receipts")
         .where(F.col("received_on").isNotNull())

@@ -38,10 +38,13 @@ def _batch_writer(kind: str, out_dir: str):
 
 
 def start_ingest(spark: SparkSession, source: str, kind: str, out_dir: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True):
+                 files_per_batch: int | None = None, available_now: bool = True):
     """Start the streaming ingest of Parquet files under ``source``; return the query."""
     schema = RAW_RECEIPT_SCHEMA if kind == "receipts" else RAW_OFFER_SCHEMA
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source_path(spark, source))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(stream_source_path(spark, source))
     writer = stream.writeStream.foreachBatch(_batch_writer(kind, out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -60,7 +63,7 @@ def read_quarantined(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, source: str, kind: str, out_dir: str | None = None,
-                  checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                  checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Process every file available under ``source`` and return the cleaned rows."""
     out = out_dir or scratch_path(spark, f"stream-{kind}")
     query = start_ingest(spark, source, kind, out, checkpoint or f"{out}/_checkpoint", files_per_batch)

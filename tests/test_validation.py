@@ -93,3 +93,12 @@ def test_huge_threshold_does_not_fail(spark):
         "received_on", F.lit("2016-05-22").cast("date"))
     r = prepare(df).first()
     assert r["min_spend"] is None and r["is_threshold"] == 1 and r["discount_rate"] > 0.99
+
+
+def test_trailing_line_breaks_are_invalid(spark):
+    from propensity.functions.dates import day_text_is_valid
+    from propensity.functions.discount import discount_text_is_valid
+
+    row = spark.range(1).select(
+        day_text_is_valid(F.lit("20160516\n")).alias("day"), discount_text_is_valid(F.lit("20:5\n")).alias("spec"))
+    assert not row.first()["day"] and not row.first()["spec"]
