@@ -64,13 +64,13 @@ def best_cut(name: str, words: dict[tuple[int, str], int], total: int) -> list[s
     """The most probable way to cut ``name`` into words.
 
     ``words`` holds the count of each known word by its place.  An unknown word of ``n`` letters has
-    probability ``10 / (total * 10 ** n)``.
+    probability ``10 / (total * 10 ** n)``, with ``total`` at least 1000.
     """
     starts: dict[int, list[tuple[int, str, int]]] = {}
     for (at, word), count in words.items():
         starts.setdefault(at + len(word), []).append((at, word, count))
     best: list[tuple[float, list[str]]] = [(0.0, [])]
-    log_total = math.log(max(total, 2))
+    log_total = math.log(max(total, 1_000))
     for end in range(1, len(name) + 1):
         options = [(best[at][0] + math.log(count) - log_total, at, word) for at, word, count in starts.get(end, [])]
         for at in range(max(0, end - LONGEST_WORD), end):
