@@ -126,6 +126,15 @@ def first_copies(records: DataFrame, min_bytes: int = 0) -> DataFrame:
             .withColumn("refers_to", F.when(F.col("first") != F.col("id"), F.col("first"))).drop("first"))
 
 
+def by_archive(rows: DataFrame) -> DataFrame:
+    """Rows of an archive together, in as many partitions as there are archives.
+
+    The rows are few and small but each stands for much work, so they must not be merged into fewer tasks by size.
+    """
+    archives = rows.select("archive").distinct().count()
+    return rows.repartition(max(1, archives), "archive")
+
+
 def normalise_archives(records: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite whole-file archives with one gzip member per record, and an index beside each.
 
@@ -153,7 +162,7 @@ def normalise_archives(records: DataFrame, folder: str, level: int = 6) -> DataF
             index.write("".join(f"{at} {size} {record}\n" for (_, at, size), record in zip(rows, ids)).encode())
         return pd.DataFrame(rows, columns=["archive", "offset", "length"])
 
-    columns = records.select("archive", "position", F.col("refers_to").cast("string"))
+    columns = by_archive(records.select("archive", "position", F.col("refers_to").cast("string")))
     return materialize(columns.groupBy("archive").applyInPandas(rewrite, "archive string, offset long, length long"),
                        "archive-index")
 
@@ -191,5 +200,5 @@ def read_members(index: DataFrame) -> DataFrame:
 
     columns = ("id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, "
                "archive string, offset long, payload binary")
-    ordered = index.repartition("archive").sortWithinPartitions("archive", "offset")
+    ordered = by_archive(index).sortWithinPartitions("archive", "offset")
     return ordered.select("archive", "offset", "length").mapInPandas(read, columns)
