@@ -35,7 +35,7 @@ from propensity.sources.tables import materialize
 
 BITS = 64
 #: Fingerprints looked at when bits are grouped and comparisons estimated.
-PLAN_SAMPLE = 4096
+PLAN_SAMPLE = 1024
 #: Fingerprints of one key that a single task compares with each other.
 BLOCK = 4096
 
