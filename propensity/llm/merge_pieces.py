@@ -13,6 +13,7 @@ import functools
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain, cycle
 
 import numpy as np
 import pandas as pd
@@ -20,11 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
-#: Segmentations of one word that a seed tells apart; occurrences in texts are dealt over them.
-VARIANTS = 2
 #: Segmented words that a task remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Letters up to which words are merged side by side; longer ones take a turn of their own.
+SHORT = 48
 _MASK = (1 << 64) - 1
+_LEFT, _MIDDLE, _STOP, _MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93
+_NONE = np.iinfo(np.int64).max
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceModel:
@@ -37,19 +41,29 @@ class PieceModel:
         size = model.get_piece_size()
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(size) if model.is_byte(i)}
-        self.of_byte = {i: b for b, i in self.bytes.items()}
+        self.raw = [p.replace(SPACE, " ").encode() for p in self.pieces]  # what each id stands for in a text
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.known = {self.pieces[i]: (model.get_score(i), i) for i in plain}
-        #: Neighbouring characters inside pieces; no merge ever crosses any other pair.
-        self.joined = {p[i: i + 2] for p in self.known for i in range(len(p) - 1)}
+        inner_space = re.compile(f"[^{SPACE}]{SPACE}")
         odd = "ﬁ ①  a\t"
-        if (len(self.bytes) != 256 or any(pair[1] == SPACE != pair[0] for pair in self.joined)
+        if (len(self.bytes) != 256 or any(inner_space.search(p) for p in self.known)
                 or model.normalize(odd) != SPACE + odd.replace(" ", SPACE)):
             raise ValueError(f"{path} is not a BPE model with byte fallback, word starts and plain text")
         self.segmented: dict[tuple[int, str], tuple[int, ...]] = {}
+        self.of_letter = np.full(0x110000, -1, np.int64)
+        for piece, (_, i) in self.known.items():
+            if len(piece) == 1:
+                self.of_letter[ord(piece)] = i
+        made = [(self.known[p[:at]][1] * size + self.known[p[at:]][1], i) for p, (_, i) in self.known.items()
+                for at in range(1, len(p)) if p[:at] in self.known and p[at:] in self.known]
+        self.pairs, self.merged = np.array(sorted(made), np.int64).T
+        scores = np.array([model.get_score(i) for i in range(size)])
+        self.place = np.unique(-scores, return_inverse=True)[1]  # 0 for the best score
 
     def segment(self, word: str, dropout: float, key: int) -> tuple[int, ...]:
-        """Ids of one word; ``key`` decides which candidate merges are skipped."""
+        """Ids of one word, merged pair by pair; ``key`` decides which candidate merges are skipped."""
         known, limit = self.known, int(dropout * (1 << 64))
         size = len(word)
         end = list(range(1, size + 1))  # where the symbol that starts here ends; 0 once merged away
@@ -60,8 +74,7 @@ class PieceModel:
             _, left, middle, stop = heapq.heappop(agenda)
             if end[left] != middle or end[middle] != stop:
                 continue  # one of the two has merged with another since
-            if limit and ((key ^ (left * 0x9E3779B97F4A7C15 + middle * 0xC2B2AE3D27D4EB4F + stop * 0x165667B19E3779F9))
-                          * 0xD6E8FEB86659FD93 & _MASK) < limit:
+            if limit and ((key ^ (left * _LEFT + middle * _MIDDLE + stop * _STOP)) * _MIX & _MASK) < limit:
                 continue
             end[left], end[middle] = stop, 0
             if stop < size:
@@ -80,56 +93,97 @@ class PieceModel:
             at = end[at]
         return tuple(ids)
 
-    def remember(self, variant: int, word: str, dropout: float, seed: int) -> tuple[int, ...]:
-        """One segmentation of a word, put together from those of its parts that no merge can join."""
-        segmented, joined = self.segmented, self.joined
-        if len(segmented) >= REMEMBERED:
-            segmented.clear()
-        cuts = [0, *[at for at in range(1, len(word)) if word[at - 1: at + 1] not in joined], len(word)]
-        ids: list[int] = []
-        for start, stop in zip(cuts, cuts[1:]):
-            part = word[start:stop]
-            if (own := segmented.get((variant, part))) is None:
-                key = xxhash.xxh64_intdigest(part.encode("utf-8", "surrogatepass"), seed + variant) if dropout else 0
-                own = segmented[variant, part] = self.segment(part, dropout, key)
-            ids += own
-        segmented[variant, word] = tuple(ids)
-        return segmented[variant, word]
-
-    def encode(self, text: str, dropout: float = 0.0, seed: int = 0, key: str = "") -> list[int]:
-        """Ids of a text.  ``key`` (say, the document's id) varies which segmentation its words get.
-
-        The character that stands for a space inside the model is stored as its bytes, so it survives.
+    def segment_all(self, words: list[str], dropout: float, keys: list[int]) -> list[tuple[int, ...]]:
+        """The same as ``segment`` for many short words: each round takes the next merge from every word's agenda."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        first = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(words)), sizes)
+        start = np.arange(len(letters)) - first[owner]
+        stop, symbol, key = start + 1, self.of_letter[letters], np.array(keys, np.uint64)
+        limit = np.uint64(int(dropout * (1 << 64)))
+
+        def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """What each symbol would become with its right neighbour, and its turn (by score, then from the left)."""
+            right = np.minimum(at + 1, len(symbol) - 1)
+            pair = symbol[at] * len(self.pieces) + symbol[right]
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            fits = ((self.pairs[found] == pair) & (symbol[at] >= 0) & (symbol[right] >= 0) & (right > at)
+                    & (owner[right] == owner[at]))
+            place = [x.astype(np.uint64) for x in (start[at], stop[at], stop[right])]
+            mixed = place[0] * np.uint64(_LEFT) + place[1] * np.uint64(_MIDDLE) + place[2] * np.uint64(_STOP)
+            fits &= (key[owner[at]] ^ mixed) * np.uint64(_MIX) >= limit
+            return self.merged[found], np.where(fits, self.place[self.merged[found]] * SHORT + start[at], _NONE)
+
+        becomes, turn = candidates(np.arange(len(symbol)))
+        done: list[tuple[int, ...]] = [()] * len(words)
+        while len(symbol):
+            heads = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+            lengths = np.diff(np.append(heads, len(symbol)))
+            best = np.repeat(np.minimum.reduceat(turn, heads), lengths)
+            ended = best == _NONE
+            if ended.any():
+                ids, begins = symbol[ended].tolist(), start[ended].tolist()
+                at = 0
+                for word, count in zip(owner[heads[ended[heads]]].tolist(), lengths[ended[heads]].tolist()):
+                    own = ids[at: at + count]
+                    if -1 in own:  # letters without a piece become bytes
+                        own = [i for symbol_id, b in zip(own, begins[at: at + count]) for i in (
+                            [symbol_id] if symbol_id >= 0 else self.letter_bytes(words[word][b]))]
+                    done[word] = tuple(own)
+                    at += count
+            hits = np.flatnonzero((turn == best) & ~ended)
+            symbol[hits], stop[hits] = becomes[hits], stop[hits + 1]
+            keep = ~ended
+            keep[hits + 1] = False
+            moved = np.cumsum(keep)[hits] - 1
+            symbol, owner, start, stop, becomes, turn = (x[keep] for x in (symbol, owner, start, stop, becomes, turn))
+            changed = np.concatenate([moved, moved[moved > 0] - 1])
+            if len(changed):
+                becomes[changed], turn[changed] = candidates(changed)
+        return done
+
+    def letter_bytes(self, letter: str) -> list[int]:
+        return [self.bytes[b] for b in letter.encode("utf-8", "surrogatepass")]
+
+    def learn(self, fresh: list[tuple[int, str]], dropout: float, seed: int) -> None:
+        """Remember the segmentations of ``(variant, word)`` pairs."""
+        keys = [xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), seed + v) for v, w in fresh]
+        short = [i for i, (_, word) in enumerate(fresh) if len(word) <= SHORT]
+        made = self.segment_all([fresh[i][1] for i in short], dropout, [keys[i] for i in short])
+        self.segmented.update(zip([fresh[i] for i in short], made))
+        for (variant, word), key in zip(fresh, keys):
+            if len(word) > SHORT:
+                self.segmented[variant, word] = self.segment(word, dropout, key)
+
+    def encode_all(self, texts: list[str], dropout: float = 0.0, seed: int = 0,
+                   keys: list[str] | None = None) -> list[list[int]]:
+        """Ids of each text.  ``keys`` (say, the documents' ids) vary which segmentation their words get.
+
+        A word has two segmentations per seed, and a hash of the key deals its occurrences over them.  The
+        character that stands for a space inside the model is stored as its bytes, so it survives.
         """
-        if not text:
-            return []
-        segmented, ids = self.segmented, []
-        for part_number, part in enumerate(text.split(SPACE)):
-            if part_number:
-                ids += [self.bytes[b] for b in SPACE.encode()]
-            marked = part.replace(" ", SPACE)
-            words = re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", marked if part_number else SPACE + marked)
-            turn = xxhash.xxh64_intdigest(f"{key}/{part_number}", seed) if dropout else 0
-            for word in words:
-                turn = (turn * 0x5851F42D4C957F2D + 0x14057B7EF767814F) & _MASK if dropout else 0
-                variant = (turn >> 40) % VARIANTS
-                if (own := segmented.get((variant, word))) is None:
-                    own = self.remember(variant, word, dropout, seed)
-                ids += own
-        return ids
+        if len(self.segmented) >= REMEMBERED:
+            self.segmented.clear()
+        self.segmented[-1, SPACE] = tuple(self.letter_bytes(SPACE))
+        texts_words = []
+        for number, text in enumerate(texts):
+            words: list[tuple[int, str]] = []
+            digest = xxhash.xxh64_intdigest(keys[number] if keys else "", seed)
+            variants = cycle([digest >> at & 1 for at in range(61)] if dropout else [0])
+            for part_number, part in enumerate(text.split(SPACE) if text else ()):
+                marked = part.replace(" ", SPACE)
+                own = _WORDS.findall(marked if part_number else SPACE + marked)
+                if part_number:
+                    words.append((-1, SPACE))
+                words += zip(variants, own)
+            texts_words.append(words)
+        if fresh := list(set().union(*texts_words).difference(self.segmented)):
+            self.learn(fresh, dropout, seed)
+        return [list(chain.from_iterable(map(self.segmented.__getitem__, words))) for words in texts_words]
 
     def decode(self, ids: list[int]) -> str:
-        out, pending = [], bytearray()
-        for i in ids:
-            if (byte := self.of_byte.get(i)) is not None:
-                pending.append(byte)
-                continue
-            if pending:
-                out.append(pending.decode("utf-8", "surrogatepass"))
-                pending.clear()
-            out.append(self.pieces[i].replace(SPACE, " "))
-        out.append(pending.decode("utf-8", "surrogatepass"))
-        text = "".join(out)
+        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")
         return text[1:] if text[:1] == " " else text
 
 
@@ -151,9 +205,12 @@ def encode_texts(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: i
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         model = load_pieces(model_path, dropout, seed)
         for keys, texts in batches:
-            pieces = [np.array(model.encode(t, dropout, seed, k), np.int32) for k, t in zip(keys, texts)]
-            yield pd.DataFrame({"pieces": pieces, "restored": [model.decode(p.tolist()) == t
-                                                               for p, t in zip(pieces, texts)]})
+            made: list[list[int]] = []
+            for at in range(0, len(texts), 500):
+                part = slice(at, at + 500)
+                made += model.encode_all(texts.iloc[part].tolist(), dropout, seed, keys.iloc[part].tolist())
+            yield pd.DataFrame({"pieces": [np.array(p, np.int32) for p in made],
+                                "restored": [model.decode(p) == t for p, t in zip(made, texts)]})
 
     key, text = F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias("id"), encode(key, text).alias("made")).select("id", "made.*")
