@@ -12,8 +12,9 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, cycle
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
-#: Segmented words that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words that a task remembers, with their segmentations, before it starts afresh.
+REMEMBERED = 300_000
 #: Letters up to which words are merged side by side; longer ones take a turn of their own.
 SHORT = 48
+#: Words merged side by side; their arrays fit a core's cache.
+SIDE_BY_SIDE = 4096
 _MASK = (1 << 64) - 1
 _LEFT, _MIDDLE, _STOP, _MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93
 _NONE = np.iinfo(np.int64).max
@@ -51,21 +54,34 @@ class PieceModel:
         if (len(self.bytes) != 256 or any(inner_space.search(p) for p in self.known)
                 or model.normalize(odd) != SPACE + odd.replace(" ", SPACE)):
             raise ValueError(f"{path} is not a BPE model with byte fallback, word starts and plain text")
-        self.segmented: dict[tuple[int, str], tuple[int, ...]] = {}
-        self.of_letter = np.full(0x110000, -1, np.int64)
+        self.of_letter = np.arange(0x110000) + size  # a letter without a piece has a number beyond them
         for piece, (_, i) in self.known.items():
             if len(piece) == 1:
                 self.of_letter[ord(piece)] = i
-        made = [(self.known[p[:at]][1] * size + self.known[p[at:]][1], i) for p, (_, i) in self.known.items()
+        made = [(self.known[p[:at]][1] * len(self.of_letter) + self.known[p[at:]][1], i) for p, (_, i) in self.known.items()
                 for at in range(1, len(p)) if p[:at] in self.known and p[at:] in self.known]
         self.pairs, self.merged = np.array(sorted(made), np.int64).T
         scores = np.array([model.get_score(i) for i in range(size)])
         self.place = np.unique(-scores, return_inverse=True)[1]  # 0 for the best score
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered words and segmentations."""
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.words: list[str] = []
+        # The ids of all segmentations in a row; word w in variant v has ``sizes[2 * w + v]`` from ``begins[2 * w + v]``.
+        self.ids = np.empty(0, np.int32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def segment(self, word: str, dropout: float, key: int) -> tuple[int, ...]:
-        """Ids of one word, merged pair by pair; ``key`` decides which candidate merges are skipped."""
+        """Ids of one word, merged pair by pair; ``key`` decides which candidate merges are skipped.
+
+        The empty word stands for the character that marks spaces inside the model.
+        """
         known, limit = self.known, int(dropout * (1 << 64))
         size = len(word)
+        if not size:
+            return tuple(self.letter_bytes(SPACE))
         end = list(range(1, size + 1))  # where the symbol that starts here ends; 0 once merged away
         before = list(range(-1, size - 1))
         agenda = [(-found[0], at, at + 1, at + 2) for at in range(size - 1) if (found := known.get(word[at: at + 2]))]
@@ -89,12 +105,15 @@ class PieceModel:
             if symbol in known:
                 ids.append(known[symbol][1])
             else:
-                ids += [self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass")]
+                ids += self.letter_bytes(symbol)
             at = end[at]
         return tuple(ids)
 
-    def segment_all(self, words: list[str], dropout: float, keys: list[int]) -> list[tuple[int, ...]]:
-        """The same as ``segment`` for many short words: each round takes the next merge from every word's agenda."""
+    def segment_all(self, words: list[str], dropout: float, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``segment`` for many short words: each round takes the next merge from every word's agenda.
+
+        Returns the ids of all words in a row and how many each word has.
+        """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         first = np.cumsum(sizes) - sizes
@@ -106,32 +125,22 @@ class PieceModel:
         def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """What each symbol would become with its right neighbour, and its turn (by score, then from the left)."""
             right = np.minimum(at + 1, len(symbol) - 1)
-            pair = symbol[at] * len(self.pieces) + symbol[right]
+            pair = symbol[at] * len(self.of_letter) + symbol[right]
             found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            fits = ((self.pairs[found] == pair) & (symbol[at] >= 0) & (symbol[right] >= 0) & (right > at)
-                    & (owner[right] == owner[at]))
+            fits = (self.pairs[found] == pair) & (right > at) & (owner[right] == owner[at])
             place = [x.astype(np.uint64) for x in (start[at], stop[at], stop[right])]
             mixed = place[0] * np.uint64(_LEFT) + place[1] * np.uint64(_MIDDLE) + place[2] * np.uint64(_STOP)
             fits &= (key[owner[at]] ^ mixed) * np.uint64(_MIX) >= limit
             return self.merged[found], np.where(fits, self.place[self.merged[found]] * SHORT + start[at], _NONE)
 
         becomes, turn = candidates(np.arange(len(symbol)))
-        done: list[tuple[int, ...]] = [()] * len(words)
+        done = [np.empty((3, 0), np.int64)]
         while len(symbol):
             heads = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             lengths = np.diff(np.append(heads, len(symbol)))
             best = np.repeat(np.minimum.reduceat(turn, heads), lengths)
             ended = best == _NONE
-            if ended.any():
-                ids, begins = symbol[ended].tolist(), start[ended].tolist()
-                at = 0
-                for word, count in zip(owner[heads[ended[heads]]].tolist(), lengths[ended[heads]].tolist()):
-                    own = ids[at: at + count]
-                    if -1 in own:  # letters without a piece become bytes
-                        own = [i for symbol_id, b in zip(own, begins[at: at + count]) for i in (
-                            [symbol_id] if symbol_id >= 0 else self.letter_bytes(words[word][b]))]
-                    done[word] = tuple(own)
-                    at += count
+            done.append(np.stack([owner[ended], start[ended], symbol[ended]]))
             hits = np.flatnonzero((turn == best) & ~ended)
             symbol[hits], stop[hits] = becomes[hits], stop[hits + 1]
             keep = ~ended
@@ -141,49 +150,78 @@ class PieceModel:
             changed = np.concatenate([moved, moved[moved > 0] - 1])
             if len(changed):
                 becomes[changed], turn[changed] = candidates(changed)
-        return done
+        owner, start, symbol = np.concatenate(done, axis=1)
+        order = np.argsort(owner * SHORT + start)
+        return self.with_bytes(symbol[order], owner[order], len(words))
+
+    def with_bytes(self, symbol: np.ndarray, owner: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words whose letters without a piece become bytes, and how many each word has."""
+        odd = symbol >= len(self.pieces)
+        spelt = [self.letter_bytes(chr(letter)) for letter in (symbol[odd] - len(self.pieces)).tolist()]
+        width = np.ones(len(symbol), np.int64)
+        width[odd] = [len(b) for b in spelt]
+        ids = np.repeat(symbol, width).astype(np.int32)
+        ids[np.repeat(odd, width)] = list(chain.from_iterable(spelt))
+        return ids, np.bincount(np.repeat(owner, width), minlength=n_words)
 
-    def letter_bytes(self, letter: str) -> list[int]:
-        return [self.bytes[b] for b in letter.encode("utf-8", "surrogatepass")]
+    def letter_bytes(self, letters: str) -> list[int]:
+        return [self.bytes[b] for b in letters.encode("utf-8", "surrogatepass")]
 
-    def learn(self, fresh: list[tuple[int, str]], dropout: float, seed: int) -> None:
-        """Remember the segmentations of ``(variant, word)`` pairs."""
-        keys = [xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), seed + v) for v, w in fresh]
-        short = [i for i, (_, word) in enumerate(fresh) if len(word) <= SHORT]
-        made = self.segment_all([fresh[i][1] for i in short], dropout, [keys[i] for i in short])
-        self.segmented.update(zip([fresh[i] for i in short], made))
-        for (variant, word), key in zip(fresh, keys):
-            if len(word) > SHORT:
-                self.segmented[variant, word] = self.segment(word, dropout, key)
+    def learn(self, places: np.ndarray, dropout: float, seed: int) -> None:
+        """Segment and remember words, each given as twice its number plus the variant."""
+        words = [self.words[w] for w in (places >> 1).tolist()]
+        keys = [xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), seed + v)
+                for w, v in zip(words, (places & 1).tolist())]
+        letters = np.fromiter(map(len, words), np.int64, len(words))
+        is_short = (letters > 0) & (letters <= SHORT)
+        short, long = np.flatnonzero(is_short).tolist(), np.flatnonzero(~is_short).tolist()
+        made = [self.segment_all([words[i] for i in short[at: at + SIDE_BY_SIDE]], dropout,
+                                 [keys[i] for i in short[at: at + SIDE_BY_SIDE]])
+                for at in range(0, len(short), SIDE_BY_SIDE)]
+        others = [self.segment(words[i], dropout, keys[i]) for i in long]
+        sizes = np.concatenate([n for _, n in made] + [np.fromiter(map(len, others), np.int64, len(others))])
+        places = places[short + long]
+        self.sizes[places], self.begins[places] = sizes, len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, *[ids for ids, _ in made], np.fromiter(chain.from_iterable(others), np.int32)])
 
     def encode_all(self, texts: list[str], dropout: float = 0.0, seed: int = 0,
-                   keys: list[str] | None = None) -> list[list[int]]:
+                   keys: list[str] | None = None) -> list[np.ndarray]:
         """Ids of each text.  ``keys`` (say, the documents' ids) vary which segmentation their words get.
 
         A word has two segmentations per seed, and a hash of the key deals its occurrences over them.  The
         character that stands for a space inside the model is stored as its bytes, so it survives.
         """
-        if len(self.segmented) >= REMEMBERED:
-            self.segmented.clear()
-        self.segmented[-1, SPACE] = tuple(self.letter_bytes(SPACE))
-        texts_words = []
-        for number, text in enumerate(texts):
-            words: list[tuple[int, str]] = []
-            digest = xxhash.xxh64_intdigest(keys[number] if keys else "", seed)
-            variants = cycle([digest >> at & 1 for at in range(61)] if dropout else [0])
-            for part_number, part in enumerate(text.split(SPACE) if text else ()):
+        if len(self.words) >= REMEMBERED:
+            self.forget()
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            for number, part in enumerate(text.split(SPACE) if text else ()):
+                if number:
+                    words.append("")  # stands for the character itself
                 marked = part.replace(" ", SPACE)
-                own = _WORDS.findall(marked if part_number else SPACE + marked)
-                if part_number:
-                    words.append((-1, SPACE))
-                words += zip(variants, own)
-            texts_words.append(words)
-        if fresh := list(set().union(*texts_words).difference(self.segmented)):
+                words += _WORDS.findall(marked if number else SPACE + marked)
+            ends.append(len(words))
+        places = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) * 2
+        if dropout:
+            digests = np.array([xxhash.xxh64_intdigest(k, seed) for k in keys or [""] * len(texts)], np.uint64)
+            n_words = np.diff(ends)
+            turn = (np.arange(len(words)) - np.repeat(ends[:-1], n_words)) % 61
+            places += (np.repeat(digests, n_words) >> turn.astype(np.uint64) & np.uint64(1)).astype(np.int64)
+        if new := len(self.number) - len(self.words):
+            self.words += list(self.number)[-new:]
+            self.begins = np.concatenate([self.begins, np.full(2 * new, -1)])
+            self.sizes = np.concatenate([self.sizes, np.zeros(2 * new, np.int64)])
+        fresh = np.unique(places[self.begins[places] < 0])
+        if len(fresh):
             self.learn(fresh, dropout, seed)
-        return [list(chain.from_iterable(map(self.segmented.__getitem__, words))) for words in texts_words]
+        sizes = self.sizes[places]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.begins[places] - after[:-1], sizes) + np.arange(after[-1])]
+        return [ids[begin:end] for begin, end in zip(after[ends[:-1]], after[ends[1:]])]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
         return text[1:] if text[:1] == " " else text
 
 
@@ -205,12 +243,10 @@ def encode_texts(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: i
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         model = load_pieces(model_path, dropout, seed)
         for keys, texts in batches:
-            made: list[list[int]] = []
-            for at in range(0, len(texts), 500):
-                part = slice(at, at + 500)
-                made += model.encode_all(texts.iloc[part].tolist(), dropout, seed, keys.iloc[part].tolist())
-            yield pd.DataFrame({"pieces": [np.array(p, np.int32) for p in made],
-                                "restored": [model.decode(p) == t for p, t in zip(made, texts)]})
+            for at in range(0, len(texts), 500):  # small results keep a worker's memory low
+                own = texts.iloc[at: at + 500].tolist()
+                made = model.encode_all(own, dropout, seed, keys.iloc[at: at + 500].tolist())
+                yield pd.DataFrame({"pieces": made, "restored": [model.decode(p) == t for p, t in zip(made, own)]})
 
     key, text = F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias("id"), encode(key, text).alias("made")).select("id", "made.*")

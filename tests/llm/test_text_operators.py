@@ -97,11 +97,12 @@ def test_merge_dropout_varies_but_decodes(docs, no_docs, texts):
     plain = merge_pieces.PieceModel(path)
     for _, text in texts:
         if text and merge_pieces.SPACE not in text:
-            assert plain.encode_all([text]) == [library.encode(text)]
+            assert [ids.tolist() for ids in plain.encode_all([text])] == [library.encode(text)]
     words = [f"{merge_pieces.SPACE}{w}" for _, t in texts for w in (t or "").split() if len(w) < merge_pieces.SHORT]
     keys = [i * 0x9E3779B97F4A7C15 % (1 << 64) for i in range(len(words))]
     one_by_one = [plain.segment(w, 0.3, k) for w, k in zip(words, keys)]
-    assert plain.segment_all(words, 0.3, keys) == one_by_one
+    ids, sizes = plain.segment_all(words, 0.3, keys)
+    assert [tuple(own.tolist()) for own in np.split(ids, np.cumsum(sizes)[:-1])] == one_by_one
     runs = []
     for seed in (1, 1, 2):
         rows = merge_pieces.encode_texts(docs, path, 0.2, seed).collect()
