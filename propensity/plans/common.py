@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.operators.periods import LABEL_DAYS, TRAIN, day_text, window_label
 from propensity.operators.prepare import add_label, prepare
 from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts, received_text_between
+from propensity.sources.tables import path_exists
 
 RECEIPTS = "coupon_receipts"
 OFFERS = "coupon_offers"
@@ -18,14 +19,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def log_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A raw log of the folder: its Parquet table or, where there is none, ``<name>.csv``."""
+    path = table_path(data_dir, name)
+    return path if path_exists(spark, path) else f"{path.removesuffix('.parquet')}.csv"
+
+
 def labelled_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, prepared and labelled training log (quarantined rows excluded)."""
-    return add_label(prepare(good_rows(read_raw_receipts(spark, table_path(data_dir, RECEIPTS)), "receipts")))
+    return add_label(prepare(good_rows(read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS)), "receipts")))
 
 
 def prepared_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated and prepared scoring log."""
-    return prepare(good_rows(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers"))
+    return prepare(good_rows(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers"))
 
 
 def label_window_rows(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
@@ -35,7 +42,7 @@ def label_window_rows(spark: SparkSession, data_dir: str, start: dt.date = TRAIN
     A text-range filter on the raw receipt day reaches the Parquet scan, so
     row groups outside the window are skipped; the exact day filter follows.
     """
-    raw = read_raw_receipts(spark, table_path(data_dir, RECEIPTS))
+    raw = read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS))
     end = start + dt.timedelta(days=days)
     raw = raw.where(received_text_between(day_text(start), day_text(end)))
     rows = add_label(prepare(good_rows(raw, "receipts")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from propensity.operators.features import feature_table as _feature_table
 from propensity.operators.periods import PERIODS, SCORE, TRAIN, VALIDATE, Period, day_in_range, day_text
 from propensity.plans import reference_sql as R
-from propensity.plans.common import OFFERS, RECEIPTS, label_window_rows, prepared_offers, table_path
+from propensity.plans.common import OFFERS, RECEIPTS, label_window_rows, log_path, prepared_offers, table_path
 from propensity.plans.ingest import read_clean, store_validated
 from propensity.operators.prepare import add_label, prepare
 from propensity.schema import (
@@ -98,8 +98,8 @@ def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     replaces it whole and readers never see a partial table.
     """
     out = out_dir or scratch_path(spark, "period_tables")
-    store_validated(read_raw_receipts(spark, table_path(data_dir, RECEIPTS)), "receipts", f"{out}/receipt_log")
-    store_validated(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers", f"{out}/offer_log")
+    store_validated(read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS)), "receipts", f"{out}/receipt_log")
+    store_validated(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers", f"{out}/offer_log")
     offers = prepare(read_clean(spark, f"{out}/offer_log", "offers"))
 
     def build(name: str) -> str:
@@ -173,10 +173,10 @@ def refresh_period_tables(spark: SparkSession, data_dir: str, store_dir: str | N
         store_dir = f"{lasting_root(spark)}/propensity/refresh-{tag}"
     first = min(PERIODS[n].label_start for n in ("train", "validate"))
     last = max(PERIODS[n].label_end() for n in ("train", "validate"))
-    raw_r = read_raw_receipts(spark, table_path(data_dir, RECEIPTS)).where(
+    raw_r = read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS)).where(
         received_text_between(day_text(first), day_text(last)))
     clean_r = good_rows(raw_r, "receipts")
-    offers_clean = good_rows(read_raw_offers(spark, table_path(data_dir, OFFERS)), "offers")
+    offers_clean = good_rows(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers")
     prints = period_fingerprints(clean_r, offers_clean)
 
     manifest_path = f"{store_dir}/manifest"

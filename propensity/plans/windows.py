@@ -22,7 +22,7 @@ from propensity.plans import reference_sql as R
 from propensity.plans.common import label_window_rows, labelled_receipts, prepared_offers
 from propensity.schema import CLEAN_RECEIPT_COLUMNS, PREPARED_EXTRA_COLUMNS
 from propensity.sources.raw_logs import clean_receipts
-from propensity.plans.common import RECEIPTS, table_path
+from propensity.plans.common import RECEIPTS, log_path
 from propensity.sources.tables import materialize
 
 LABELLED_COLUMNS = CLEAN_RECEIPT_COLUMNS + PREPARED_EXTRA_COLUMNS + ["label"]
@@ -30,7 +30,7 @@ LABELLED_COLUMNS = CLEAN_RECEIPT_COLUMNS + PREPARED_EXTRA_COLUMNS + ["label"]
 
 def prepare_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training log with filled distance and parsed discount and weekday columns."""
-    return prepare(clean_receipts(spark, table_path(data_dir, RECEIPTS)))
+    return prepare(clean_receipts(spark, log_path(spark, data_dir, RECEIPTS)))
 
 
 def prepare_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ RECEIPT_REASONS = ["bad_consumed_day", "bad_discount", "bad_received_day", "miss
 OFFER_REASONS = ["bad_discount", "bad_received_day", "missing_coupon"]
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, fmt: str | None) -> DataFrame:
+    """A log in its declared schema; without ``fmt``, a path ending in ``.csv`` is CSV and any other Parquet."""
+    fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
@@ -55,12 +57,12 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_raw_receipts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_receipts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The training log with its declared raw schema (seven columns)."""
     return _read(spark, path, RAW_RECEIPT_SCHEMA, fmt)
 
 
-def read_raw_offers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_offers(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The scoring log with its declared raw schema (six columns)."""
     return _read(spark, path, RAW_OFFER_SCHEMA, fmt)
 
@@ -131,12 +133,12 @@ def bad_rows(raw: DataFrame, kind: str) -> DataFrame:
     return with_reasons(raw.select(cols).where(is_bad(kind)), kind)
 
 
-def clean_receipts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def clean_receipts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The validated, typed training log."""
     return good_rows(read_raw_receipts(spark, path, fmt), "receipts")
 
 
-def clean_offers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def clean_offers(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The validated, typed scoring log."""
     return good_rows(read_raw_offers(spark, path, fmt), "offers")
 

@@ -131,6 +131,11 @@ def has_current(spark: SparkSession, table_path: str) -> bool:
     return current_version_path(spark, table_path) is not None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

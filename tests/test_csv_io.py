@@ -4,7 +4,8 @@ import datetime as dt
 
 
 from propensity.operators.group_stats import user_discount_crosstab_wide
-from propensity.plans.feature_tables import read_stored
+from propensity.plans.common import OFFERS, RECEIPTS, table_path
+from propensity.plans.feature_tables import build_period_tables, read_stored
 from propensity.schema import FEATURE_TABLE_SCHEMA
 from propensity.sources.feature_store import scan_feature_table, sink_feature_table
 from propensity.sources.raw_logs import good_rows, read_raw_receipts
@@ -39,6 +40,16 @@ def test_feature_table_round_trips(spark, small_dir, tmp_path):
         assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
 
 
+def test_period_tables_from_csv_logs_equal_those_from_parquet(spark, small_dir, tmp_path):
+    for name in (RECEIPTS, OFFERS):
+        log = spark.read.parquet(table_path(small_dir, name))
+        log.write.option("header", True).option("nullValue", "null").csv(f"{tmp_path}/logs/{name}.csv")
+    stored = build_period_tables(spark, small_dir, f"{tmp_path}/from-parquet")
+    again = build_period_tables(spark, f"{tmp_path}/logs", f"{tmp_path}/from-csv")
+    assert stored.count() > 0
+    assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
+
+
 def test_wide_crosstab(spark):
     rows = [(1, "20:5"), (1, "20:5"), (1, "0.9"), (2, "0.9"), (2, None)]
     df = spark.createDataFrame(rows, "user_id long, discount_spec string")
