@@ -31,10 +31,17 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_copy_groups(docs, shingle_words=4, max_distance=4)
-    copies = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, null ids last.
+
+    Rows are told apart by a number of their own, so of rows that share an id only true copies go.
+    """
+    numbered = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")),
+                           "corpus-numbered")
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number")
+    groups = simhash.near_copy_groups(numbered.select(place.alias("place"), "row.text"), "place", shingle_words=4,
+                                      max_distance=4)
+    copies = groups.where("id <> component_id").select("id.number")
+    return numbered.join(copies, "number", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,18 +66,22 @@ def best_cut(name: str, words: dict[tuple[int, str], int], total: int) -> list[s
     ``words`` holds the count of each known word by its place.  An unknown word of ``n`` letters has
     probability ``10 / (total * 10 ** n)``, with ``total`` at least 1000.
     """
-    starts: dict[int, list[tuple[int, str, int]]] = {}
+    starts: dict[int, list[tuple[int, int]]] = {}
     for (at, word), count in words.items():
-        starts.setdefault(at + len(word), []).append((at, word, count))
-    best: list[tuple[float, list[str]]] = [(0.0, [])]
+        starts.setdefault(at + len(word), []).append((at, count))
+    # Of the best cut up to each letter: its score, and where its last word starts.
+    best = [(0.0, 0)]
     log_total = math.log(max(total, 1_000))
     for end in range(1, len(name) + 1):
-        options = [(best[at][0] + math.log(count) - log_total, at, word) for at, word, count in starts.get(end, [])]
+        options = [(best[at][0] + math.log(count) - log_total, at) for at, count in starts.get(end, [])]
         for at in range(max(0, end - LONGEST_WORD), end):
-            options.append((best[at][0] - log_total + (1 - (end - at)) * math.log(10), at, name[at:end]))
-        score, at, word = max(options)
-        best.append((score, [*best[at][1], word]))
-    return best[-1][1]
+            options.append((best[at][0] - log_total + (1 - (end - at)) * math.log(10), at))
+        best.append(max(options))
+    cut, end = [], len(name)
+    while end:
+        cut.append(name[best[end][1]: end])
+        end = best[end][1]
+    return cut[::-1]
 
 
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
