@@ -149,8 +149,7 @@ def tree_table(model: GBTClassificationModel, spark) -> tuple[DataFrame, DataFra
     nodes = spark.read.parquet(f"{path}/data").select(
         F.col("treeID").alias("tree"), "nodeData.id", "nodeData.prediction", "nodeData.leftChild"
     )
-    meta = spark.read.parquet(f"{path}/treesMetadata")
-    weights = meta.select(F.col(meta.columns[0]).alias("tree"), F.col(meta.columns[2]).alias("tree_weight"))
+    weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "tree int, tree_weight double")
     leaves = nodes.where(F.col("leftChild") == -1).withColumn(
         "leaf", F.row_number().over(Window.partitionBy("tree").orderBy("id")) - 1
     )

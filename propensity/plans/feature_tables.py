@@ -27,6 +27,7 @@ from propensity.schema import (
     FEATURE_TABLE_SCHEMA,
     SCORE_TABLE_SCHEMA,
 )
+from propensity.sources.feature_store import scan_feature_table, sink_feature_table
 from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts, received_text_between
 from propensity.sources.tables import commit_version, has_current, lasting_root, materialize, read_current, scratch_path
 
@@ -77,23 +78,25 @@ def _period_rows(labelled: DataFrame, offers: DataFrame, period: Period) -> Data
     return labelled.where(day_in_range("received_on", period.label_start, period.label_days))
 
 
-def read_period_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_period_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The stored period tables as one DataFrame with a ``period`` column."""
     parts = []
     for name in PERIOD_ORDER:
         schema = SCORE_TABLE_SCHEMA if name == "score" else FEATURE_TABLE_SCHEMA
-        parts.append(_with_period(read_current(spark, f"{tables_dir}/{name}", schema), name))
+        parts.append(_with_period(scan_feature_table(spark, f"{tables_dir}/{name}", schema, fmt), name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
     """Validate both logs, then build and store the three period tables in one run.
 
     Layout under ``out_dir``: ``receipt_log`` and ``offer_log`` (clean and
-    quarantine), ``tables/train``, ``tables/validate``, ``tables/score``.
+    quarantine), ``tables/train``, ``tables/validate``, ``tables/score``; ``fmt`` (``parquet`` or ``csv``) is that
+    of the three tables.
     Each table is committed whole as a new version, so a rerun after a stop
     replaces it whole and readers never see a partial table.
     """
@@ -109,10 +112,10 @@ def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         else:
             clean = read_clean(spark, f"{out}/receipt_log", "receipts", period.label_start, period.label_days)
             rows = _period_rows(add_label(prepare(clean)), offers, period)
-        return commit_version(period_feature_table(rows, period), f"{out}/tables/{name}")
+        return sink_feature_table(period_feature_table(rows, period), f"{out}/tables/{name}", fmt)
 
     run_concurrently(build, PERIOD_ORDER)
-    return read_period_tables(spark, f"{out}/tables")
+    return read_period_tables(spark, f"{out}/tables", fmt)
 
 
 def run_concurrently(fn, names: list[str]) -> list:

@@ -41,8 +41,9 @@ def _read(spark: SparkSession, path: str, schema, fmt: str | None) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # CSV exports may carry float-looking ids ("3.0"); read text, then convert.
-        raw = spark.read.option("header", True).option("nullValue", "null").csv(path)
+        # CSV exports may carry float-looking ids ("3.0"); read text, then convert.  An empty field and the word null
+        # are nulls; a quoted empty text stays one.
+        raw = spark.read.options(header=True, nullValue="null", escape='"').csv(path)
         names = {c: CSV_HEADER_NAMES.get(c, c) for c in raw.columns}
         raw = raw.select([F.col(f"`{c}`").alias(n) for c, n in names.items()])
         cols = []
@@ -50,8 +51,6 @@ def _read(spark: SparkSession, path: str, schema, fmt: str | None) -> DataFrame:
             c = F.col(field.name)
             if field.dataType.typeName() in ("long", "integer"):
                 c = F.when(c == "", None).otherwise(c.cast("decimal(38,6)").cast(field.dataType))
-            else:
-                c = F.when(c == "", None).otherwise(c)
             cols.append(c.alias(field.name))
         return raw.select(cols)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -6,7 +6,7 @@ import datetime as dt
 from propensity.operators.group_stats import user_discount_crosstab_wide
 from propensity.plans.common import OFFERS, RECEIPTS, table_path
 from propensity.plans.feature_tables import build_period_tables, read_stored
-from propensity.schema import FEATURE_TABLE_SCHEMA
+from propensity.schema import FEATURE_TABLE_SCHEMA, RAW_RECEIPT_SCHEMA
 from propensity.sources.feature_store import scan_feature_table, sink_feature_table
 from propensity.sources.raw_logs import good_rows, read_raw_receipts
 
@@ -50,6 +50,25 @@ def test_period_tables_from_csv_logs_equal_those_from_parquet(spark, small_dir,
     assert again.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
 
 
+def test_csv_texts_keep_white_space_and_tell_null_from_empty(spark, tmp_path):
+    # Made-up texts, partly invalid on purpose.
+    texts = ["30:5 ", " 20:5", "", None, "折扣", 'a "quoted", text', "20:5"]
+    rows = [(i, 1, 2, t, None, "20160516.0", None) for i, t in enumerate(texts)]
+    log = spark.createDataFrame(rows, RAW_RECEIPT_SCHEMA)
+    log.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        f"{tmp_path}/log.csv")
+    back = read_raw_receipts(spark, f"{tmp_path}/log.csv")
+    assert sorted(map(tuple, back.collect())) == rows
+    assert [r["user_id"] for r in good_rows(back, "receipts").collect()] == [6]
+
+
+def test_period_tables_stored_as_csv_equal_parquet_ones(spark, small_dir, tmp_path):
+    stored = build_period_tables(spark, small_dir, f"{tmp_path}/parquet")
+    text = build_period_tables(spark, small_dir, f"{tmp_path}/csv", fmt="csv")
+    assert text.schema == stored.schema and list((tmp_path / "csv").glob("tables/train/*/*.csv"))
+    assert text.exceptAll(stored).count() == 0 and stored.exceptAll(text).count() == 0
+
+
 def test_wide_crosstab(spark):
     rows = [(1, "20:5"), (1, "20:5"), (1, "0.9"), (2, "0.9"), (2, None)]
     df = spark.createDataFrame(rows, "user_id long, discount_spec string")

@@ -1,5 +1,7 @@
 """Feature and model reports against direct computations."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -82,3 +84,27 @@ def test_ranks_read_the_raw_log_once_and_hold_for_huge_thresholds(spark, tmp_pat
         got = {r["discount_spec"]: (r[f"{name}_min_spend_rank_asc"], r[f"{name}_min_spend_rank_desc"])
                for r in ranks.collect()}
         assert got == {"0.9": (1.0, 4.0), "20:5": (2.0, 3.0), "100:10": (3.0, 2.0), "99999999999:5": (4.0, 1.0)}
+
+
+def test_prior_counts_by_hand(spark):
+    day = lambda n: dt.date(2016, 5, n)
+    # Made-up receipts: user, merchant, coupon, received, consumed, label.
+    log = spark.createDataFrame([
+        (1, 10, 100, day(1), day(3), 1),
+        (1, 10, 100, day(1), None, 0),
+        (1, 11, 101, day(3), day(2), 1),     # bought before it was received
+        (1, 10, 100, day(4), None, 0),
+        (2, 10, 100, day(4), None, 0),
+        (1, 12, None, None, day(3), 0),      # a plain purchase
+        (None, 10, 100, day(9), None, 0),
+    ], "user_id long, merchant_id long, coupon_id long, received_on date, consumed_on date, label int")
+    got = {(r["user_id"], r["coupon_id"], r["received_on"].day): tuple(r)[5:] for r in
+           monitoring.with_prior_counts(log).collect()}
+    # Receipts and redemptions of user, merchant and coupon; the user's purchases; days since the last receipt.
+    assert got == {
+        (1, 100, 1): (0, 0, 0, 0, 0, 0, 0, None),
+        (1, 101, 3): (2, 0, 0, 0, 0, 0, 1, 2),
+        (1, 100, 4): (3, 2, 2, 1, 2, 1, 3, 1),
+        (2, 100, 4): (0, 0, 2, 1, 2, 1, 0, None),
+        (None, 100, 9): (0, 0, 4, 1, 4, 1, 0, None),
+    }
