@@ -2,7 +2,8 @@
 
 The encoder starts from single characters and keeps an agenda of neighbouring pairs
 that form a known piece; the best-scored pair merges first.  With dropout, a candidate is
-skipped when a hash keyed by the seed falls below the dropout rate.  A text then gets varied
+skipped when a hash keyed by the seed, the document and the word's position falls below the
+dropout rate, so each occurrence of a word has a draw of its own.  A text then gets varied
 segmentations under different seeds, the same one every time under the same seed, and
 always decodes to itself.
 """
@@ -22,18 +23,33 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
-#: Words that a task remembers, with their segmentations, before it starts afresh.
-REMEMBERED = 300_000
+#: Segmentations that a task remembers before it starts afresh, and ids that they may hold.
+REMEMBERED, REMEMBERED_IDS = 600_000, 10_000_000
+#: Turns of a word's agenda whose skips fit the number under which its segmentation is remembered.
+TURNS = 30
 #: Letters up to which words are merged side by side; longer ones take a turn of their own.
 SHORT = 48
 #: Words merged side by side; their arrays fit a core's cache.
 SIDE_BY_SIDE = 4096
 _MASK = (1 << 64) - 1
-_LEFT, _MIDDLE, _STOP, _MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93
+_STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _NONE = np.iinfo(np.int64).max
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+def word_keys(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each word, from its document's digest and its place there."""
+    keys = digests + places.astype(np.uint64) * np.uint64(_STEP)
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(_MIX)
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(_STEP)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def skips(keys: np.ndarray, turn: int, limit: int) -> np.ndarray:
+    """Whether the words with these keys skip the merge whose turn it is."""
+    return (keys ^ np.uint64(turn * _STEP & _MASK)) * np.uint64(_MIX) < np.uint64(limit)
+
+
 class PieceModel:
     """Vocabulary of a SentencePiece BPE model with byte fallback and no text normalisation."""
 
@@ -67,14 +83,14 @@ class PieceModel:
 
     def forget(self) -> None:
         """Drop all remembered words and segmentations."""
-        self.number: defaultdict[str, int] = defaultdict(count().__next__)
-        self.words: list[str] = []
-        # The ids of all segmentations in a row; word w in variant v has ``sizes[2 * w + v]`` from ``begins[2 * w + v]``.
+        # By word without skipped merges, by that number and the turns skipped, or by word and key.
+        self.number: defaultdict[str | int | tuple[str, int], int] = defaultdict(count().__next__)
+        # The ids of all segmentations in a row; number n has ``sizes[n]`` of them from ``begins[n]``.
         self.ids = np.empty(0, np.int32)
         self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def segment(self, word: str, dropout: float, key: int) -> tuple[int, ...]:
-        """Ids of one word, merged pair by pair; ``key`` decides which candidate merges are skipped.
+        """Ids of one word, merged pair by pair; ``key`` decides at which turns the merge is skipped.
 
         The empty word stands for the character that marks spaces inside the model.
         """
@@ -86,11 +102,13 @@ class PieceModel:
         before = list(range(-1, size - 1))
         agenda = [(-found[0], at, at + 1, at + 2) for at in range(size - 1) if (found := known.get(word[at: at + 2]))]
         heapq.heapify(agenda)
+        turn = 0
         while agenda:
             _, left, middle, stop = heapq.heappop(agenda)
             if end[left] != middle or end[middle] != stop:
                 continue  # one of the two has merged with another since
-            if limit and ((key ^ (left * _LEFT + middle * _MIDDLE + stop * _STOP)) * _MIX & _MASK) < limit:
+            turn += 1
+            if limit and ((key ^ ((turn - 1) * _STEP & _MASK)) * _MIX & _MASK) < limit:
                 continue
             end[left], end[middle] = stop, 0
             if stop < size:
@@ -109,7 +127,7 @@ class PieceModel:
             at = end[at]
         return tuple(ids)
 
-    def segment_all(self, words: list[str], dropout: float, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def segment_all(self, words: list[str], dropout: float, keys: list[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same as ``segment`` for many short words: each round takes the next merge from every word's agenda.
 
         Returns the ids of all words in a row and how many each word has.
@@ -119,8 +137,8 @@ class PieceModel:
         first = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(words)), sizes)
         start = np.arange(len(letters)) - first[owner]
-        stop, symbol, key = start + 1, self.of_letter[letters], np.array(keys, np.uint64)
-        limit = np.uint64(int(dropout * (1 << 64)))
+        symbol, key = self.of_letter[letters], np.array(keys, np.uint64)
+        limit = int(dropout * (1 << 64))
 
         def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """What each symbol would become with its right neighbour, and its turn (by score, then from the left)."""
@@ -128,25 +146,27 @@ class PieceModel:
             pair = symbol[at] * len(self.of_letter) + symbol[right]
             found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
             fits = (self.pairs[found] == pair) & (right > at) & (owner[right] == owner[at])
-            place = [x.astype(np.uint64) for x in (start[at], stop[at], stop[right])]
-            mixed = place[0] * np.uint64(_LEFT) + place[1] * np.uint64(_MIDDLE) + place[2] * np.uint64(_STOP)
-            fits &= (key[owner[at]] ^ mixed) * np.uint64(_MIX) >= limit
             return self.merged[found], np.where(fits, self.place[self.merged[found]] * SHORT + start[at], _NONE)
 
         becomes, turn = candidates(np.arange(len(symbol)))
         done = [np.empty((3, 0), np.int64)]
-        while len(symbol):
+        for number in count():
+            if not len(symbol):
+                break
             heads = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             lengths = np.diff(np.append(heads, len(symbol)))
             best = np.repeat(np.minimum.reduceat(turn, heads), lengths)
             ended = best == _NONE
             done.append(np.stack([owner[ended], start[ended], symbol[ended]]))
             hits = np.flatnonzero((turn == best) & ~ended)
-            symbol[hits], stop[hits] = becomes[hits], stop[hits + 1]
+            skipped = skips(key[owner[hits]], number, limit)
+            turn[hits[skipped]] = _NONE
+            hits = hits[~skipped]
+            symbol[hits] = becomes[hits]
             keep = ~ended
             keep[hits + 1] = False
             moved = np.cumsum(keep)[hits] - 1
-            symbol, owner, start, stop, becomes, turn = (x[keep] for x in (symbol, owner, start, stop, becomes, turn))
+            symbol, owner, start, becomes, turn = (x[keep] for x in (symbol, owner, start, becomes, turn))
             changed = np.concatenate([moved, moved[moved > 0] - 1])
             if len(changed):
                 becomes[changed], turn[changed] = candidates(changed)
@@ -167,31 +187,47 @@ class PieceModel:
     def letter_bytes(self, letters: str) -> list[int]:
         return [self.bytes[b] for b in letters.encode("utf-8", "surrogatepass")]
 
-    def learn(self, places: np.ndarray, dropout: float, seed: int) -> None:
-        """Segment and remember words, each given as twice its number plus the variant."""
-        words = [self.words[w] for w in (places >> 1).tolist()]
-        keys = [xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), seed + v)
-                for w, v in zip(words, (places & 1).tolist())]
+    def learn(self, numbers: np.ndarray, words: list[str], dropout: float, keys: np.ndarray) -> None:
+        """Segment words and remember the results under the given numbers."""
         letters = np.fromiter(map(len, words), np.int64, len(words))
         is_short = (letters > 0) & (letters <= SHORT)
-        short, long = np.flatnonzero(is_short).tolist(), np.flatnonzero(~is_short).tolist()
-        made = [self.segment_all([words[i] for i in short[at: at + SIDE_BY_SIDE]], dropout,
-                                 [keys[i] for i in short[at: at + SIDE_BY_SIDE]])
-                for at in range(0, len(short), SIDE_BY_SIDE)]
-        others = [self.segment(words[i], dropout, keys[i]) for i in long]
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        short = short[np.argsort(letters[short], kind="stable")]  # words of one length end at about the same turn
+        made = [self.segment_all([words[i] for i in own.tolist()], dropout, keys[own])
+                for own in (short[at: at + SIDE_BY_SIDE] for at in range(0, len(short), SIDE_BY_SIDE))]
+        others = [self.segment(words[i], dropout, int(keys[i])) for i in long.tolist()]
         sizes = np.concatenate([n for _, n in made] + [np.fromiter(map(len, others), np.int64, len(others))])
-        places = places[short + long]
-        self.sizes[places], self.begins[places] = sizes, len(self.ids) + np.cumsum(sizes) - sizes
+        numbers = numbers[np.concatenate([short, long])]
+        self.sizes[numbers], self.begins[numbers] = sizes, len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, *[ids for ids, _ in made], np.fromiter(chain.from_iterable(others), np.int32)])
 
+    def with_skips(self, numbers: np.ndarray, words: list[str], dropout: float, keys: np.ndarray) -> np.ndarray:
+        """The number of each word's segmentation, given the number of the one without skipped merges.
+
+        Which turns are skipped decides the segmentation, so words that skip the same ones share it.  A word has at most
+        one merge less than letters, and a turn more for each one skipped.
+        """
+        limit = int(dropout * (1 << 64))
+        turns = np.fromiter(map(len, words), np.int64, len(words)) - 1
+        skipped, live = np.zeros(len(words), np.int64), np.flatnonzero(turns > 0)
+        for turn in range(TURNS):
+            hits = live[skips(keys[live], turn, limit)]
+            skipped[hits] |= 1 << turn
+            turns[hits] += 1
+            live = live[turns[live] > turn + 1]
+        numbers = numbers.copy()
+        varied = np.flatnonzero(skipped)
+        numbers[varied] = list(map(self.number.__getitem__, (numbers[varied] << TURNS | skipped[varied]).tolist()))
+        numbers[live] = [self.number[words[i], int(keys[i])] for i in live.tolist()]
+        return numbers
+
     def encode_all(self, texts: list[str], dropout: float = 0.0, seed: int = 0,
                    keys: list[str] | None = None) -> list[np.ndarray]:
-        """Ids of each text.  ``keys`` (say, the documents' ids) vary which segmentation their words get.
+        """Ids of each text.  ``keys`` (say, the documents' ids) vary which merges their words skip.
 
-        A word has two segmentations per seed, and a hash of the key deals its occurrences over them.  The
-        character that stands for a space inside the model is stored as its bytes, so it survives.
+        The character that stands for a space inside the model is stored as its bytes, so it survives.
         """
-        if len(self.words) >= REMEMBERED:
+        if len(self.number) >= REMEMBERED or len(self.ids) >= REMEMBERED_IDS:
             self.forget()
         words: list[str] = []
         ends = [0]
@@ -202,22 +238,23 @@ class PieceModel:
                 marked = part.replace(" ", SPACE)
                 words += _WORDS.findall(marked if number else SPACE + marked)
             ends.append(len(words))
-        places = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) * 2
+        numbers, own_keys = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)), np.zeros(len(words), np.uint64)
         if dropout:
             digests = np.array([xxhash.xxh64_intdigest(k, seed) for k in keys or [""] * len(texts)], np.uint64)
             n_words = np.diff(ends)
-            turn = (np.arange(len(words)) - np.repeat(ends[:-1], n_words)) % 61
-            places += (np.repeat(digests, n_words) >> turn.astype(np.uint64) & np.uint64(1)).astype(np.int64)
-        if new := len(self.number) - len(self.words):
-            self.words += list(self.number)[-new:]
-            self.begins = np.concatenate([self.begins, np.full(2 * new, -1)])
-            self.sizes = np.concatenate([self.sizes, np.zeros(2 * new, np.int64)])
-        fresh = np.unique(places[self.begins[places] < 0])
-        if len(fresh):
-            self.learn(fresh, dropout, seed)
-        sizes = self.sizes[places]
+            own_keys = word_keys(np.repeat(digests, n_words), np.arange(len(words)) - np.repeat(ends[:-1], n_words))
+            numbers = self.with_skips(numbers, words, dropout, own_keys)
+        new = len(self.number) - len(self.begins)
+        self.begins = np.concatenate([self.begins, np.full(new, -1)])
+        self.sizes = np.concatenate([self.sizes, np.zeros(new, np.int64)])
+        unknown = np.flatnonzero(self.begins[numbers] < 0)
+        if len(unknown):
+            fresh, at = np.unique(numbers[unknown], return_index=True)
+            at = unknown[at]
+            self.learn(fresh, [words[i] for i in at.tolist()], dropout, own_keys[at])
+        sizes = self.sizes[numbers]
         after = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.begins[places] - after[:-1], sizes) + np.arange(after[-1])]
+        ids = self.ids[np.repeat(self.begins[numbers] - after[:-1], sizes) + np.arange(after[-1])]
         return [ids[begin:end] for begin, end in zip(after[ends[:-1]], after[ends[1:]])]
 
     def decode(self, ids: np.ndarray) -> str:

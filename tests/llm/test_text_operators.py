@@ -114,6 +114,21 @@ def test_merge_dropout_varies_but_decodes(docs, no_docs, texts):
     assert merge_pieces.encode_texts(no_docs, path).count() == 0
 
 
+def test_each_occurrence_of_a_word_has_its_own_draw():
+    model = merge_pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw, n = random.Random(6), 20_000
+    for word in ("international", "counter" * 5, "counter" * 8):  # remembered by skipped turns, partly so, and never
+        ids = model.encode_all([" ".join([word] * n)], 0.1, 1, ["7"])[0].tolist()
+        starts = [i for i, piece in enumerate(ids) if model.pieces[piece].startswith(merge_pieces.SPACE)] + [len(ids)]
+        made = [tuple(ids[a:b]) for a, b in zip(starts, starts[1:])]
+        seen = Counter(made)
+        expected = Counter(model.segment(merge_pieces.SPACE + word, 0.1, draw.getrandbits(64)) for _ in range(n))
+        assert len(made) == n and len(seen) > 20
+        assert all(abs(seen[s] - expected[s]) < 0.025 * n for s in seen | expected)
+        usual = max(seen, key=seen.get)
+        assert abs(sum(a == b == usual for a, b in zip(made, made[1:])) / n - (seen[usual] / n) ** 2) < 0.025
+
+
 def test_near_copy_groups_equal_all_pairs(spark, docs, no_docs, texts):
     draw = np.random.default_rng(2)
     near = draw.integers(0, 1 << 63, 400, np.uint64)
