@@ -222,3 +222,34 @@ def test_license_notices_are_found_anywhere(spark, docs):
     for r in found:
         assert [n["license"] for n in r["notices"]] == [LICENSE_TEXTS[r["id"]][0]]
     assert all(r["notices"] == [] for r in license_scan.scan_licenses(docs, LICENSE_TEXTS).collect())
+
+
+def test_related_licenses_are_told_apart():
+    index = license_scan.TemplateIndex(LICENSE_TEXTS, 0.8, 0.999)
+    notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
+        as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+    third = """3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from
+        this software without specific prior written permission."""
+    line = "This work is licensed under {}."
+    for name, text in [
+            ("GPL-2.0", line.format("the GNU General Public License, version 2")),
+            ("GPL-3.0", line.format("the GNU General Public License, version 3")),
+            ("LGPL-2.1", line.format("the GNU Lesser General Public License, version 2.1")),
+            ("GPL-2.0", notice.format("General", 2)), ("GPL-3.0", notice.format("General", 3)),
+            ("AGPL-3.0", notice.format("Affero General", 3)), ("LGPL-3.0", notice.format("Lesser General", 3)),
+            ("LGPL-2.1", notice.format("Lesser General", 2.1).replace("program", "library")),
+            ("BSD-2-Clause", bsd.format("")), ("BSD-3-Clause", bsd.format(third.format("the copyright holder"))),
+            ("BSD-3-Clause", bsd.format(third.format("Example Inc."))),
+            ("BSD-3-Clause", bsd.format(third.format("the University"))),
+            ("BSD-4-Clause", bsd.format("""3. All advertising materials mentioning features or use of this software must display the
+                following acknowledgement: This product includes software developed by Example Inc. 4.""" + third[2:].format("it"))),
+            ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0"),
+            ("CC-BY-NC-4.0", line.format("a Creative Commons Attribution-NonCommercial 4.0 International License")),
+            ("CC-BY-NC-SA-4.0", line.format("a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License")),
+            ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.")]:
+        assert [match[0] for match in index.scan(f"some words before {text} and some after")] == [name], text
