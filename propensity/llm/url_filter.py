@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from propensity.sources.tables import materialize
 
 LONGEST_WORD = 24
+#: What separates words and names, in any script: all but letters, their accents and digits.
+_BETWEEN = r"[^\p{L}\p{M}\p{N}]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,10 +56,10 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def count_words(texts: DataFrame, text_col: str) -> DataFrame:
-    """``(word, count)`` of the ASCII words in marked-up text, tags left out."""
+    """``(word, count)`` of the words in marked-up text, in any script and with digits, tags left out."""
     plain = F.regexp_replace(F.col(text_col), r"<[^>]*>", " ")
-    words = texts.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word"))
-    return words.where(F.col("word").rlike(rf"\A[a-z]{{1,{LONGEST_WORD}}}\z")).groupBy("word").count()
+    words = texts.select(F.explode(F.split(F.lower(plain), _BETWEEN)).alias("word"))
+    return words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
 
 
 def best_cut(name: str, words: dict[tuple[int, str], int], total: int) -> list[str]:
@@ -85,7 +87,7 @@ def best_cut(name: str, words: dict[tuple[int, str], int], total: int) -> list[s
 
 
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(name, words)`` of every distinct, non-empty ``name`` of lower-case letters."""
+    """``(name, words)`` of every distinct, non-empty ``name`` of lower-case letters and digits."""
     total = counts.agg(F.sum("count")).first()[0] or 0
     places = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), lambda at: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - at + 1)),
@@ -109,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     ``rule`` is the longest rule that fits, else null; it decides the verdict.  Elsewhere the model
     does: ``block_score`` is its log-odds, and above 0 it blocks.  An address without words is judged by the share of blocked
     pages alone.  If the rules allow none of the pages, or block none, nothing is learned and the model allows.
-    Numbers count as one word, whatever their value.  Null addresses have an empty host and path.
+    Numbers in a path count as one word, whatever their value.  Null addresses have an empty host and path.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     host, path = host_and_path(url)
@@ -121,14 +123,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     decided = verdicts[F.col("rule")] if rules else F.lit(None).cast("string")
     kinds = materialize(placed.withColumn("verdict", decided).groupBy("host", "shape", "verdict").count(), "url-kinds")
 
-    names = kinds.select(F.explode(F.split("host", "[^a-z]+")).alias("name")).where("name <> ''")
+    names = kinds.select(F.explode(F.split(F.lower("host"), _BETWEEN)).alias("name")).where("name <> ''")
     segmented = segment_names(names, materialize(count_words(pages, text_col), "page-words"))
     hosts = kinds.select("host").distinct()
-    host_words = (hosts.select("host", F.explode(F.split("host", "[^a-z]+")).alias("name")).join(segmented, "name")
+    host_words = (hosts.select("host", F.explode(F.split(F.lower("host"), _BETWEEN)).alias("name")).join(segmented, "name")
                   .select("host", F.explode("words").alias("word")))
     host_words = materialize(host_words.select("host", F.concat(F.lit("host:"), "word").alias("token")), "host-words")
     paths = kinds.select("shape").distinct()
-    path_words = paths.select("shape", F.explode(F.split("shape", r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''")
+    path_words = paths.select("shape", F.explode(F.split("shape", _BETWEEN)).alias("word")).where("word <> ''")
     path_words = path_words.select("shape", F.concat(F.lit("path:"), "word").alias("token"))
 
     taught = kinds.where("verdict is not null")

@@ -43,6 +43,19 @@ def test_names_are_cut_into_known_words():
     assert url_filter.best_cut("xq", {}, 0) == ["xq"]
 
 
+def test_hosts_of_any_script_are_judged_by_their_words(spark):
+    text = "ставки новости bet 365 école jeux"  # addresses and text are made up for the test
+    hosts = ["ставки.bad", "bet365.bad", "écoles.good", "новости.good", "ставкиновости.org", "СТАВКИ.org", "x365.org", "новости.org"]
+    rows = [(i, f"http://{host}/", text) for i, host in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["host"]: r for r in url_filter.judge_urls(pages, [Rule("block", "bad"), Rule("allow", "good")]).collect()}
+    assert got["СТАВКИ.org"]["block_score"] > 0 > got["новости.org"]["block_score"]
+    assert got["x365.org"]["verdict"] == "block"
+    assert abs(got["ставкиновости.org"]["block_score"] - got["СТАВКИ.org"]["block_score"] - got["новости.org"]["block_score"]) < 1e-9
+    counts = {r["word"]: r["count"] for r in url_filter.count_words(pages, "html").collect()}
+    assert counts == {word: len(hosts) for word in text.split()}
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "com"), Rule("block", "shop.com", "/en/")]
     urls = ["http://A.SHOP.com/en/1?x", "http://shop.com/fr/1", "http://notshop.com/en/", "http://shop.com", None, "no scheme",
