@@ -19,9 +19,12 @@ All work on rows consists of built-in column functions.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from propensity.sources.tables import materialize
+
 _BLANKS = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "[#*$%&|<>]"
@@ -29,8 +32,6 @@ _WINDOW = 5
 #: Symptoms are measured in steps of 1/100, and all values from this step on count as equal.
 TOP_STEP = 10_000
 GOOD_WEIGHT = 10
-#: Most values that the column naming the stratum may have.
-MAX_STRATA = 1_000
 
 
 def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -106,8 +107,8 @@ def most_false_rejections(good: int, share: float, error: float) -> int:
 
 
 def certify_cutoffs(labelled: DataFrame, false_rejection: float = 0.05,
-                    error: float = 0.05) -> dict[str, dict[str, int]]:
-    """``{stratum: {rule: cutoff}}``; a rule rejects texts whose symptom is above its cutoff.
+                    error: float = 0.05) -> defaultdict[str, dict[str, int]]:
+    """``{stratum: {rule: cutoff}}``; a rule rejects texts whose symptom is above its cutoff.  Other strata have no cutoffs.
 
     ``labelled`` holds ``statistics``, ``stratum`` and ``quality`` (1 good, 0 junk); rows with another quality, and
     those that fail the base rules, are ignored.  With at least ``1 - error`` confidence, the rules
@@ -115,15 +116,15 @@ def certify_cutoffs(labelled: DataFrame, false_rejection: float = 0.05,
     """
     rows = labelled.where(F.col("quality").isin(0, 1) & ~base_failed(F.col("statistics")))
     rules = symptoms(F.col("statistics"))
-    good = {r["stratum"]: r["good"] for r in
-            rows.groupBy("stratum").agg(F.sum("quality").alias("good")).limit(MAX_STRATA + 1).collect()}
-    if len(good) > MAX_STRATA:
-        raise ValueError(f"the stratum column has more than {MAX_STRATA} values")
-    if not good:
-        return {}
-    level = error / (len(good) * len(rules))
-    most = {s: most_false_rejections(n, false_rejection / len(rules), level) for s, n in good.items()}
-    steps = rows.select("stratum", "quality", F.explode(F.array(
+    cutoffs: defaultdict[str, dict[str, int]] = defaultdict(dict)
+    good = materialize(rows.groupBy("stratum").agg(F.sum("quality").alias("good")), "stratum-sizes")
+    share, level = false_rejection / len(rules), error / (max(good.count(), 1) * len(rules))
+    # Fewer good documents than this prove nothing, so however many small strata there are, they stay in the cluster.
+    least = math.floor(math.log(level) / math.log1p(-share))
+    most = {r["stratum"]: most_false_rejections(r["good"], share, level) for r in good.where(F.col("good") >= least).collect()}
+    if not most:
+        return cutoffs
+    steps = rows.where(F.col("stratum").isin(list(most))).select("stratum", "quality", F.explode(F.array(
         *[F.struct(F.lit(name).alias("rule"), step.alias("step")) for name, step in rules.items()])).alias("s"))
     tally = steps.groupBy("stratum", "s.rule", "s.step").agg(F.sum("quality").alias("good"),
                                                              F.sum(1 - F.col("quality")).alias("junk"))
@@ -134,7 +135,6 @@ def certify_cutoffs(labelled: DataFrame, false_rejection: float = 0.05,
                            F.sum("junk").over(above).alias("junk"))
               .where((F.col("good") <= allowed[F.col("stratum")]) & (gain > 0))
               .groupBy("stratum", "rule").agg(F.max_by("step", F.struct(gain, F.col("step"))).alias("step")))
-    cutoffs: dict[str, dict[str, int]] = {s: {} for s in good}
     for r in chosen.collect():
         cutoffs[r["stratum"]][r["rule"]] = r["step"] - 1
     return cutoffs

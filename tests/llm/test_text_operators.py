@@ -189,6 +189,16 @@ def test_certified_cutoffs_limit_false_rejections(spark):
     assert quality_rules.certify_cutoffs(measured.limit(0)) == {}
 
 
+def test_cutoffs_are_certified_among_many_small_strata(spark):
+    good, junk = "plain words that say a thing once and then end here", "# $ % junk | words < > here & there * now ok"
+    rows = [(good + str(i), "en", 1) for i in range(1_500)] + [(junk + str(i), "en", 0) for i in range(300)]
+    rows += [(good, f"tag{i}", 1) for i in range(1_200)]
+    measured = quality_rules.with_text_statistics(spark.createDataFrame(rows, "text string, lang string, quality int"))
+    measured = measured.select("statistics", F.col("row.lang").alias("stratum"), "row.quality").cache()
+    kept = quality_rules.passes_rules(F.col("statistics"), F.col("stratum"), quality_rules.certify_cutoffs(measured))
+    assert measured.where(kept).agg(F.count("*"), F.sum("quality")).first() == (2_700, 2_700)
+
+
 def test_toxicity_finds_the_sentence_and_generalises(spark, docs):
     draw = random.Random(8)
     plain, bad = [f"word{i}" for i in range(60)], ["nasty", "vile", "awful"]
