@@ -5,7 +5,7 @@
   no such setting gets a private folder of its own.
 * ``materialize`` writes a DataFrame as Parquet under that folder and reads it
   back: it cuts lineage, survives lost executors and lets later scans read
-  only the columns they need.
+  only the columns they need.  ``release`` deletes one such table early.
 * ``commit_version`` / ``read_current`` store a table as numbered versions.
   A version counts only once Spark's job commit has written its ``_SUCCESS``
   marker, so a reader never sees a half-written table, and a rerun after a
@@ -17,13 +17,15 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+import weakref
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "version="
-# Folders that ``materialize`` made in this process.
+# Folders that ``materialize`` made in this process, and the DataFrames it returned for them.
 _scratch: list[str] = []
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,7 +58,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
         atexit.register(release_scratch, spark)
     _scratch.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for this DataFrame, once nothing reads it any more."""
+    path = _folders.pop(stored, None)
+    if path in _scratch:
+        _scratch.remove(path)
+        fs, p = _fs(stored.sparkSession, path)
+        fs.delete(p, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
