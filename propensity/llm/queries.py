@@ -8,12 +8,13 @@ counts and packing need a folder of tokenizer files, taken from the environment
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from propensity.llm import (license_scan, merge_pieces, nearest_neighbours, packing, quality_rules, simhash, token_counts,
-                            toxicity, url_filter, web_archives)
+from propensity.llm import (license_scan, merge_pieces, nearest_neighbours, packing, quality_rules, ranked_search, simhash,
+                            token_counts, toxicity, url_filter, vector_codes, web_archives)
 from propensity.llm.license_texts import LICENSE_TEXTS
 from propensity.llm.url_filter import Rule
 from propensity.sources.tables import materialize, scratch_path
@@ -143,3 +144,31 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page's address: ``page_id, host, path, rule, verdict, block_score``."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+#: Copies of each label's total, so that rows of a frequent label meet it in as many tasks.
+LABEL_COPIES = 16
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four one-byte codes: ``vec_id, code, error, label_error, codebooks_sha256``.
+
+    ``code`` is in hexadecimal, ``error`` the squared distance to what it stands for and ``label_error`` the sum over the
+    embeddings of one label.  The digest is that of all codebook numbers, joined by commas.
+    """
+    found, books = vector_codes.encode_vectors(table(spark, data_dir, "embeddings"))
+    numbers = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    coded = found.select("row.vec_id", F.array_join(digits, "").alias("code"), "error", F.struct("row.label").alias("group"),
+                         F.pmod(F.xxhash64("row.vec_id"), F.lit(LABEL_COPIES)).alias("copy"))
+    totals = coded.groupBy("group").agg(F.sum("error").alias("label_error")).withColumn(
+        "copy", F.explode(F.array(*map(F.lit, range(LABEL_COPIES)))))
+    return coded.join(totals, ["group", "copy"]).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best: ``item_id, rank, doc_id, score``."""
+    found = ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 50)
+    return found.toDF("item_id", "rank", "doc_id", "score")
