@@ -90,19 +90,19 @@ def read_period_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     return out
 
 
-def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        fmt: str = "parquet") -> DataFrame:
+def build_period_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet",
+                        null_text: str | None = "null") -> DataFrame:
     """Validate both logs, then build and store the three period tables in one run.
 
     Layout under ``out_dir``: ``receipt_log`` and ``offer_log`` (clean and
     quarantine), ``tables/train``, ``tables/validate``, ``tables/score``; ``fmt`` (``parquet`` or ``csv``) is that
-    of the three tables.
+    of the three tables.  ``null_text`` is the word for null in CSV logs, None if there is none.
     Each table is committed whole as a new version, so a rerun after a stop
     replaces it whole and readers never see a partial table.
     """
     out = out_dir or scratch_path(spark, "period_tables")
-    store_validated(read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS)), "receipts", f"{out}/receipt_log")
-    store_validated(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers", f"{out}/offer_log")
+    store_validated(read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS), null_text=null_text), "receipts", f"{out}/receipt_log")
+    store_validated(read_raw_offers(spark, log_path(spark, data_dir, OFFERS), null_text=null_text), "offers", f"{out}/offer_log")
     offers = prepare(read_clean(spark, f"{out}/offer_log", "offers"))
 
     def build(name: str) -> str:

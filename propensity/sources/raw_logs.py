@@ -11,6 +11,8 @@ Validation rules
   (no coupon, no receipt day, a purchase day) are good.
 * Scoring log: a row is bad if its day or discount text is null or invalid,
   or its coupon is null.
+* A CSV record of either log is bad if it is damaged: too few or too many fields,
+  or a text where a whole number belongs.
 
 Each bad row carries the sorted list of every reason that applies.  Good
 rows are parsed into typed columns; repeated rows are kept as they occur.
@@ -24,46 +26,38 @@ from pyspark.sql import functions as F
 from propensity.functions.dates import day_text_is_valid, parse_day_text
 from propensity.functions.discount import discount_text_is_valid
 from propensity.schema import (
-    CSV_HEADER_NAMES,
     RAW_OFFER_COLUMNS,
     RAW_OFFER_SCHEMA,
     RAW_RECEIPT_COLUMNS,
     RAW_RECEIPT_SCHEMA,
 )
+from propensity.sources.csv_logs import read_csv_log
 
-RECEIPT_REASONS = ["bad_consumed_day", "bad_discount", "bad_received_day", "missing_coupon"]
-OFFER_REASONS = ["bad_discount", "bad_received_day", "missing_coupon"]
 
-
-def _read(spark: SparkSession, path: str, schema, fmt: str | None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, fmt: str | None, null_text: str | None) -> DataFrame:
     """A log in its declared schema; without ``fmt``, a path ending in ``.csv`` is CSV and any other Parquet."""
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # CSV exports may carry float-looking ids ("3.0"); read text, then convert.  An empty field and the word null
-        # are nulls; a quoted empty text stays one.
-        raw = spark.read.options(header=True, nullValue="null", escape='"').csv(path)
-        names = {c: CSV_HEADER_NAMES.get(c, c) for c in raw.columns}
-        raw = raw.select([F.col(f"`{c}`").alias(n) for c, n in names.items()])
-        cols = []
-        for field in schema.fields:
-            c = F.col(field.name)
-            if field.dataType.typeName() in ("long", "integer"):
-                c = F.when(c == "", None).otherwise(c.cast("decimal(38,6)").cast(field.dataType))
-            cols.append(c.alias(field.name))
-        return raw.select(cols)
+        return read_csv_log(spark, path, schema, null_text)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_raw_receipts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The training log with its declared raw schema (seven columns)."""
-    return _read(spark, path, RAW_RECEIPT_SCHEMA, fmt)
+def read_raw_receipts(spark: SparkSession, path: str, fmt: str | None = None, null_text: str | None = "null") -> DataFrame:
+    """The training log with its declared raw schema (seven columns).
+
+    From CSV, ``fields`` and ``damaged`` come with it (see ``read_csv_log``).
+    """
+    return _read(spark, path, RAW_RECEIPT_SCHEMA, fmt, null_text)
 
 
-def read_raw_offers(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The scoring log with its declared raw schema (six columns)."""
-    return _read(spark, path, RAW_OFFER_SCHEMA, fmt)
+def read_raw_offers(spark: SparkSession, path: str, fmt: str | None = None, null_text: str | None = "null") -> DataFrame:
+    """The scoring log with its declared raw schema (six columns).
+
+    From CSV, ``fields`` and ``damaged`` come with it (see ``read_csv_log``).
+    """
+    return _read(spark, path, RAW_OFFER_SCHEMA, fmt, null_text)
 
 
 def _reasons(flags: list[tuple[str, Column]]) -> Column:
@@ -71,10 +65,14 @@ def _reasons(flags: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in sorted(flags)]))
 
 
-def receipt_fault_flags(df: DataFrame | None = None) -> list[tuple[str, Column]]:
+def _damage_flag(raw: DataFrame) -> list[tuple[str, Column]]:
+    return [("damaged_record", F.col("damaged"))] if "damaged" in raw.columns else []
+
+
+def receipt_fault_flags(raw: DataFrame) -> list[tuple[str, Column]]:
     """(reason, condition) pairs for raw training-log rows."""
     dr, dc, spec = F.col("date_received"), F.col("date_consumed"), F.col("discount_rate")
-    return [
+    return _damage_flag(raw) + [
         ("bad_consumed_day", dc.isNotNull() & ~day_text_is_valid(dc)),
         ("bad_discount", spec.isNotNull() & ~F.coalesce(discount_text_is_valid(spec), F.lit(False))),
         ("bad_received_day", dr.isNotNull() & ~day_text_is_valid(dr)),
@@ -82,10 +80,10 @@ def receipt_fault_flags(df: DataFrame | None = None) -> list[tuple[str, Column]]
     ]
 
 
-def offer_fault_flags(df: DataFrame | None = None) -> list[tuple[str, Column]]:
+def offer_fault_flags(raw: DataFrame) -> list[tuple[str, Column]]:
     """(reason, condition) pairs for raw scoring-log rows."""
     dr, spec = F.col("date_received"), F.col("discount_rate")
-    return [
+    return _damage_flag(raw) + [
         ("bad_discount", spec.isNull() | ~F.coalesce(discount_text_is_valid(spec), F.lit(False))),
         ("bad_received_day", dr.isNull() | ~day_text_is_valid(dr)),
         ("missing_coupon", F.col("coupon_id").isNull()),
@@ -94,7 +92,7 @@ def offer_fault_flags(df: DataFrame | None = None) -> list[tuple[str, Column]]:
 
 def with_reasons(raw: DataFrame, kind: str) -> DataFrame:
     """Raw rows plus ``reasons``: the sorted array of every fault (empty if good)."""
-    flags = receipt_fault_flags() if kind == "receipts" else offer_fault_flags()
+    flags = receipt_fault_flags(raw) if kind == "receipts" else offer_fault_flags(raw)
     return raw.withColumn("reasons", _reasons(flags))
 
 
@@ -112,9 +110,9 @@ def _clean_columns(kind: str) -> list[Column]:
     return cols
 
 
-def is_bad(kind: str) -> Column:
+def is_bad(raw: DataFrame, kind: str) -> Column:
     """True for a row with at least one fault."""
-    flags = receipt_fault_flags() if kind == "receipts" else offer_fault_flags()
+    flags = receipt_fault_flags(raw) if kind == "receipts" else offer_fault_flags(raw)
     bad = F.lit(False)
     for _, cond in flags:
         bad = bad | F.coalesce(cond, F.lit(False))
@@ -123,13 +121,14 @@ def is_bad(kind: str) -> Column:
 
 def good_rows(raw: DataFrame, kind: str) -> DataFrame:
     """Typed rows that pass validation (repeats kept)."""
-    return raw.where(~is_bad(kind)).select(_clean_columns(kind))
+    return raw.where(~is_bad(raw, kind)).select(_clean_columns(kind))
 
 
 def bad_rows(raw: DataFrame, kind: str) -> DataFrame:
-    """Raw rows that fail validation, unchanged, with their ``reasons``."""
+    """Raw rows that fail validation, unchanged, with their ``reasons``; those from CSV also with their ``fields``."""
     cols = RAW_RECEIPT_COLUMNS if kind == "receipts" else RAW_OFFER_COLUMNS
-    return with_reasons(raw.select(cols).where(is_bad(kind)), kind)
+    extra = ["fields"] if "fields" in raw.columns else []
+    return with_reasons(raw.where(is_bad(raw, kind)), kind).select(*cols, "reasons", *extra)
 
 
 def clean_receipts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

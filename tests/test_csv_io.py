@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 
 from propensity.operators.group_stats import user_discount_crosstab_wide
 from propensity.plans.common import OFFERS, RECEIPTS, table_path
 from propensity.plans.feature_tables import build_period_tables, read_stored
 from propensity.schema import FEATURE_TABLE_SCHEMA, RAW_RECEIPT_SCHEMA
+from propensity.plans.ingest import load_csv_receipts, quarantined_receipts, receipt_quality_report
+from propensity.sources.csv_logs import write_csv_log
 from propensity.sources.feature_store import scan_feature_table, sink_feature_table
 from propensity.sources.raw_logs import good_rows, read_raw_receipts
 
@@ -23,7 +26,7 @@ def test_raw_csv_with_export_headers(spark, tmp_path):
     path.write_text(EXPORT)
     raw = read_raw_receipts(spark, str(path), fmt="csv")
     assert raw.columns == ["user_id", "merchant_id", "coupon_id", "discount_rate", "distance", "date_received",
-                           "date_consumed"]
+                           "date_consumed", "fields", "damaged"]
     rows = good_rows(raw, "receipts").orderBy("user_id", "merchant_id").collect()
     assert len(rows) == 3
     assert rows[1]["received_on"] == dt.date(2016, 5, 22) and rows[1]["consumed_on"] is None
@@ -52,16 +55,77 @@ def test_period_tables_from_csv_logs_equal_those_from_parquet(spark, small_dir,
 
 def test_csv_texts_keep_white_space_and_tell_null_from_empty(spark, tmp_path):
     # Made-up texts, partly invalid on purpose.
-    texts = ["30:5 ", " 20:5", "", None, "折扣", 'a "quoted", text', "20:5"]
+    texts = ["30:5 ", " 20:5", "", None, "折扣", 'a "quoted", text', "20:5", "null", "two\nlines", "\r\n,", '"', "\\"]
     rows = [(i, 1, 2, t, None, "20160516.0", None) for i, t in enumerate(texts)]
     log = spark.createDataFrame(rows, RAW_RECEIPT_SCHEMA)
-    log.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
-        f"{tmp_path}/log.csv")
-    back = read_raw_receipts(spark, f"{tmp_path}/log.csv")
-    assert sorted(map(tuple, back.collect())) == rows
+    write_csv_log(log, f"{tmp_path}/log.csv")
+    back = read_raw_receipts(spark, f"{tmp_path}/log.csv", null_text=None)
+    assert sorted(map(tuple, back.select(log.columns).collect())) == rows
     assert [r["user_id"] for r in good_rows(back, "receipts").collect()] == [6]
 
 
+def test_odd_texts_give_the_same_period_tables_from_csv(spark, tmp_path):
+    # Made-up receipts with texts that CSV could change.
+    odd = [("20:5", "20160601"), ("null", "20160601"), ("20:5", "null"), ("20:5\n", None), ("20:\n5", None), ("", None),
+           ('"20:5"', None), ("20:5", "20160602.0"), ("0.9", None), (None, None)]
+    receipts = [(i, 1, 2, spec, i % 3, day, used) for i, (spec, used) in enumerate(odd) for day in ("20160520", "20160402")]
+    log = spark.createDataFrame(receipts, RAW_RECEIPT_SCHEMA)
+    for name, table in ((RECEIPTS, log), (OFFERS, log.drop("date_consumed").where("discount_rate is not null"))):
+        table.write.parquet(table_path(f"{tmp_path}/parquet", name))
+        write_csv_log(table, f"{tmp_path}/csv/{name}.csv")
+    stored = build_period_tables(spark, f"{tmp_path}/parquet", f"{tmp_path}/a")
+    text = build_period_tables(spark, f"{tmp_path}/csv", f"{tmp_path}/b", null_text=None)
+    assert stored.groupBy("period").count().count() == 3
+    assert text.exceptAll(stored).count() == 0 and stored.exceptAll(text).count() == 0
+
+
+# A delivery with damaged records, made up for the test.
+DAMAGED = """User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date
+1,10,100,20:5,0,20160516,null
+2,10,100,"20:5",0
+3,10,100,20:5,0,20160516,,x,"a ""b"", c"
+4x,10,100,20:5,0,20160516,""
+5,10,100,"two
+lines",,20160516,
+6,10,100,20:5,1.5,20160516,
+7,10,99999999999999999999,20:5,1,20160516,
+8,10,100,20:5,1.0,20160516,20160520
+"""
+
+
+def test_damaged_records_are_set_aside_as_they_came(spark, tmp_path):
+    (tmp_path / "coupon_receipts.csv").write_text(DAMAGED)
+    got = load_csv_receipts(spark, f"{tmp_path}/coupon_receipts.csv", f"{tmp_path}/out").collect()
+    day = dt.date(2016, 5, 16)
+    assert sorted((tuple(r)[:7] for r in got if r["rejected_fields"] is None)) == [
+        (1, 10, 100, "20:5", 0, day, None), (8, 10, 100, "20:5", 1, day, dt.date(2016, 5, 20))]
+    assert sorted(r["rejected_fields"] for r in got if r["rejected_fields"]) == [
+        ["2", "10", "100", "20:5", "0"],
+        ["3", "10", "100", "20:5", "0", "20160516", None, "x", 'a "b", c'],
+        ["4x", "10", "100", "20:5", "0", "20160516", ""],
+        ["5", "10", "100", "two\nlines", None, "20160516", None],
+        ["6", "10", "100", "20:5", "1.5", "20160516", None],
+        ["7", "10", "99999999999999999999", "20:5", "1", "20160516", None]]
+    assert all(tuple(r)[:7] == (None,) * 7 for r in got if r["rejected_fields"])
+    reasons = {r["fields"][0]: r["reasons"] for r in quarantined_receipts(spark, str(tmp_path)).collect()}
+    assert reasons["4x"] == ["bad_consumed_day", "damaged_record"] and reasons["5"] == ["bad_discount"]
+
+
+def test_quality_report_counts_damaged_records(spark, tmp_path):
+    (tmp_path / "coupon_receipts.csv").write_text(DAMAGED)
+    offers = "\n".join(line.rsplit(",", 1)[0] for line in DAMAGED.splitlines()[:2])
+    (tmp_path / "coupon_offers.csv").write_text(offers)
+    counts = {(r["source_table"], r["reason"]): r["row_cnt"] for r in receipt_quality_report(spark, str(tmp_path)).collect()}
+    assert counts[RECEIPTS, "damaged_record"] == 5 and counts[RECEIPTS, "good_row"] == 2
+    assert counts[OFFERS, "damaged_record"] == 0 and counts[OFFERS, "good_row"] == 1
+
+
+def test_a_log_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("User_id,Date\n1,2\n")
+    with pytest.raises(ValueError, match="merchant_id"):
+        read_raw_receipts(spark, f"{tmp_path}/log.csv")
+
+
 def test_period_tables_stored_as_csv_equal_parquet_ones(spark, small_dir, tmp_path):
     stored = build_period_tables(spark, small_dir, f"{tmp_path}/parquet")
     text = build_period_tables(spark, small_dir, f"{tmp_path}/csv", fmt="csv")
