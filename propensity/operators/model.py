@@ -1,51 +1,16 @@
-"""Redemption model: feature vectors, boosted trees (MLlib), scores and ROC AUC.
+"""Feature vectors for the redemption model, and exact ROC AUC of its scores.
 
-The classifier is MLlib's ``GBTClassifier`` with logistic loss.  ``FULL_BOOSTING``
-is the full-size model (learning rate 0.01, depth 8, 2,000 rounds, row
-subsample 0.9, column subsample 0.7 per tree and per level, i.e. about 0.49
-of the columns per split); MLlib samples columns per node and has no leaf
-penalty, so it is judged by how well it ranks held-out receipts.
-
-ROC AUC is computed exactly (ties count half) with distributed prefix sums:
-scores are counted per distinct value, range-partitioned, summed within each
-range, and the ranges are stitched with a small table of range totals.
+ROC AUC (ties count half) uses distributed prefix sums: scores are counted per distinct value, range-partitioned,
+summed within each range, and the ranges are stitched with a small table of range totals.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.schema import FEATURE_COLUMNS, ID_COLUMNS
-from propensity.sources.tables import materialize, scratch_path
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    rounds: int = 2000
-    learning_rate: float = 0.01
-    max_depth: int = 8
-    subsample: float = 0.9
-    column_fraction: float = 0.49
-    # A minimum leaf weight of 1, counted as a sum of p(1 - p) per row, is
-    # about ten rows at a positive rate near 10%.
-    min_rows_per_node: int = 10
-    max_bins: int = 32
-    seed: int = 2016
-    checkpoint_interval: int = 10
-
-
-# The full-size model.
-FULL_BOOSTING = BoostingSettings()
-# A cheap model for interactive runs: 50 shallow rounds with larger leaves.
-# MLlib gives the first tree full weight, so a few deep trees overfit where
-# 2,000 shrunken ones would average out; shallow trees keep the ranking
-# quality (hold-out ROC AUC about 0.65 at 2,500 rows) at a fortieth of the cost.
-QUICK_BOOSTING = replace(FULL_BOOSTING, rounds=50, max_depth=3, min_rows_per_node=30)
+from propensity.sources.tables import materialize
 
 
 def assemble_features(table: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -58,48 +23,6 @@ def assemble_features(table: DataFrame, features: list[str] = FEATURE_COLUMNS) -
     return table.select(*keep, arr.alias("features"))
 
 
-def _vectors(assembled: DataFrame) -> DataFrame:
-    cols = [c for c in assembled.columns if c != "features"]
-    return assembled.select(*cols, array_to_vector("features").alias("features"))
-
-
-def classifier(settings: BoostingSettings = FULL_BOOSTING) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="_label",
-        lossType="logistic",
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(settings.column_fraction),
-        minInstancesPerNode=settings.min_rows_per_node,
-        minInfoGain=0.0,
-        maxBins=settings.max_bins,
-        cacheNodeIds=True,
-        checkpointInterval=settings.checkpoint_interval,
-        seed=settings.seed,
-    )
-
-
-def fit_boosted_trees(train_table: DataFrame, settings: BoostingSettings = FULL_BOOSTING
-                      ) -> GBTClassificationModel:
-    """Fit the classifier on feature-table rows (label column ``label``)."""
-    data = _vectors(assemble_features(train_table)).select(
-        "features", F.col("label").cast("double").alias("_label")
-    )
-    data = materialize(data, "training-rows")
-    return classifier(settings).fit(data)
-
-
-def score(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
-    """Every column of ``table`` but the features, plus ``prob`` of label 1."""
-    vec = _vectors(assemble_features(table))
-    out = model.setProbabilityCol("_p").setRawPredictionCol("_raw").setPredictionCol("_pred").transform(vec)
-    keep = [c for c in vec.columns if c != "features"]
-    return out.select(*keep, vector_to_array("_p")[1].alias("prob"))
-
-
 def roc_auc(scored: DataFrame, score_col: str = "prob", label_col: str = "label",
             group_cols: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC (ties count half) per group, with ``rows`` and ``positives``.
@@ -136,54 +59,3 @@ def roc_auc(scored: DataFrame, score_col: str = "prob", label_col: str = "label"
         F.col("positives").cast("long").alias("positives"),
         F.when(denom > 0, F.col("_credit") / denom).alias("auc"),
     )
-
-
-def tree_table(model: GBTClassificationModel, spark) -> tuple[DataFrame, DataFrame]:
-    """(leaf values, tree summary) read from the saved model with Spark.
-
-    Leaf values: one row per (tree, leaf ordinal) with its weighted output;
-    leaves are numbered left to right, as ``leafCol`` reports them.
-    """
-    path = scratch_path(spark, "model")
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree"), "nodeData.id", "nodeData.prediction", "nodeData.leftChild"
-    )
-    weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "tree int, tree_weight double")
-    leaves = nodes.where(F.col("leftChild") == -1).withColumn(
-        "leaf", F.row_number().over(Window.partitionBy("tree").orderBy("id")) - 1
-    )
-    leaf_values = leaves.join(weights, "tree").select(
-        "tree", "leaf", (F.col("tree_weight") * F.col("prediction")).alias("contribution")
-    )
-    summary = nodes.groupBy("tree").agg(
-        F.count(F.lit(1)).alias("node_cnt"), F.count(F.when(F.col("leftChild") == -1, 1)).alias("leaf_cnt")
-    ).join(weights, "tree")
-    return leaf_values, summary
-
-
-def round_margins(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
-    """Per (row, round r): the margin of the model made of its first r trees, with the label."""
-    spark = table.sparkSession
-    leaf_values, _ = tree_table(model, spark)
-    vec = _vectors(assemble_features(table)).withColumn("_row", F.monotonically_increasing_id())
-    vec = materialize(vec.select("_row", F.col("label").cast("int").alias("label"), "features"), "margin-rows")
-    # Partition the (unique) rows by id before exploding them into one row per
-    # round: the running sum per row then reuses this partitioning, so the
-    # rows x rounds table is never shuffled.
-    vec = vec.repartition("_row")
-    leaves = model.copy().setLeafCol("_leaves").transform(vec).select(
-        "_row", "label", F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")
-    ).withColumn("leaf", F.col("_leaf").cast("int"))
-    contrib = leaves.join(leaf_values, ["tree", "leaf"])
-    running = Window.partitionBy("_row").orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return contrib.select(
-        "_row", "label", (F.col("tree") + 1).alias("round"), F.sum("contribution").over(running).alias("margin")
-    )
-
-
-def training_auc_by_round(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
-    """ROC AUC on ``table`` of the model truncated after each round."""
-    margins = round_margins(model, table)
-    auc = roc_auc(margins, "margin", "label", ["round"])
-    return auc.select(F.col("round").cast("int").alias("round"), "auc")
