@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from propensity.sources.tables import materialize
+from propensity.sources.tables import materialize, release
 
 
 def _star(links: DataFrame, upward: bool) -> DataFrame:
@@ -36,4 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 now.select("b", "b").distinct())
         mark, step = seen, step + 1
-        now = materialize(_star(_star(now, upward=True), upward=False), f"components-{step}")
+        before = now
+        now = materialize(_star(_star(before, upward=True), upward=False), f"components-{step}")
+        release(before)

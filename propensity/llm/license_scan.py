@@ -17,20 +17,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from propensity.llm.byte_words import words
+
 SHINGLE = 5
-#: ASCII letters in lower case and digits form words, as do all bytes of other letters; the rest separates.
-_LETTERS = bytes(b if chr(b).isalnum() and b < 128 or b > 127 else 32 for b in range(256)).lower()
+#: Shingles whose windows are compared at once: a multiple of every step between windows.
+STRETCH = 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], np.uint64)
 
 
 def shingle_hashes(text: str) -> np.ndarray:
     """64-bit hash of every 5-word shingle of a text, in order."""
-    words = text.encode("utf-8", "surrogatepass").translate(_LETTERS).split()
-    if len(words) < SHINGLE:
+    found = [pd.util.hash_array(np.array(some, object)) for some in words(text.encode("utf-8", "surrogatepass")) if some]
+    hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
+    count = len(hashes) - SHINGLE + 1
+    if count < 1:
         return np.empty(0, np.uint64)
-    hashes = pd.util.hash_array(np.array(words, object))
-    count = len(words) - SHINGLE + 1
     mixed = sum(hashes[k: k + count] * _FACTORS[k] for k in range(SHINGLE))
     return (mixed ^ (mixed >> np.uint64(32))) * _FACTORS[0]
 
@@ -74,7 +76,15 @@ class TemplateIndex:
         return self.permuted(hashes).min(axis=1)
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
-        """``(template, first shingle, end)`` of every window that shares a band with a template."""
+        """``(template, first shingle, end)`` of every window that shares a band with a template.
+
+        A long text is compared stretch by stretch, each with the start of the next as far as the longest window reaches.
+        """
+        reach = max((size + step for size, step, _ in self.groups), default=0)
+        return {(template, start + at, end + at) for at in range(0, len(hashes), STRETCH)
+                for template, start, end in self._candidates(hashes[at: at + STRETCH + reach])}
+
+    def _candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         found: set[tuple[int, int, int]] = set()
         if not len(hashes):
             return found

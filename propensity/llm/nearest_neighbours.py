@@ -61,7 +61,8 @@ def fit_lists(vectors: DataFrame, neighbours: int, max_sample: int = 16_384, max
     that finds ``recall`` of the true neighbours within the sample.
     """
     rows = vectors.count()
-    drawn = [r["vector"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(max_sample).collect()]
+    ordered = vectors.orderBy(F.xxhash64("id"), "id").limit(max_sample).collect()
+    drawn = [vector for _, vector in dict.fromkeys((r["id"], tuple(r["vector"])) for r in ordered)]
     if not drawn:
         return None
     lengths = np.bincount([len(v) for v in drawn])
@@ -90,10 +91,13 @@ def scan_list(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, query_i
               neighbours: int) -> list[tuple[int, int, float]]:
     """Up to ``neighbours`` nearest vectors of one list for each query: ``(query id, id, distance)``.
 
-    A query's own id is no candidate.  Equal distances are decided by the smaller id.
+    A query's own id is no candidate, and rows that agree in id and vector count as one.  Equal distances are decided by the smaller id.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    if (ids[1:] == ids[:-1]).any():
+        fresh = ~pd.DataFrame(vectors).assign(id=ids).duplicated().to_numpy()
+        ids, vectors = ids[fresh], vectors[fresh]
     turned, asked, width = vectors @ rotation, queries @ rotation, vectors.shape[1]
     blocks = [np.ascontiguousarray(turned[:, at: at + COLUMNS]) for at in range(0, width, COLUMNS)]
     found = []
@@ -141,8 +145,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
         return pd.Series(_squares(np.stack(batch), centres).argmin(1).astype(np.int32) if len(batch) else [], dtype="int32")
 
     listed = materialize(rows.withColumn("list", own_list("vector")), "neighbour-lists")
-    sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}
-    filled = np.array([sizes.get(i, 0) for i in range(len(centres))])
+    counted = listed.groupBy("list").agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids")).collect()
+    sizes, different = ({r["list"]: r[name] for r in counted} for name in ("rows", "ids"))
+    filled = np.array([different.get(i, 0) for i in range(len(centres))])
 
     @F.pandas_udf("array<int>")
     def probed(batch: pd.Series) -> pd.Series:

@@ -98,21 +98,30 @@ def pack_lengths(lengths: list[int], contexts: tuple[int, ...] = CONTEXTS,
     return windows, left
 
 
-def step_groups(windows: list[tuple[int, list[tuple[int, int, int]]]], group_windows: int = GROUP_WINDOWS) -> list[int]:
+def step_groups(windows: list[tuple[int, list[tuple]]], group_windows: int = GROUP_WINDOWS, last: bool = True,
+                longest: int = CONTEXTS[0]) -> list[int | None]:
     """Group number of each window: one context size and equally many tokens per group, attention cost evened out.
 
-    Attention cost is the sum of squared piece lengths.  Windows are dealt from
-    the costliest down, forwards and backwards in turn.
+    Windows hold pieces with their length in third place; attention cost is the sum of its squares.  Each context size forms
+    as many whole groups as it can, into which windows are dealt from the costliest down, forwards and backwards in
+    turn.  A group holds ``group_windows`` windows of the ``longest`` context, or as many tokens in shorter ones.  What is over has no group yet, or with ``last`` a group of its own, the only one that may hold fewer tokens.
     """
-    groups, first = [0] * len(windows), 0
+    groups: list[int | None] = [None] * len(windows)
+    first = 0
     for size in sorted({w[0] for w in windows}, reverse=True):
         own = [i for i, w in enumerate(windows) if w[0] == size]
-        own.sort(key=lambda i: -sum(n * n for _, _, n in windows[i][1]))
-        count = -(-len(own) * size // (group_windows * max(w[0] for w in windows)))
-        for k, i in enumerate(own):
+        each = group_windows * longest // size
+        # The last window may be padded, so it belongs to the last group.
+        count = (len(own) - last) // each
+        over = own[count * each:]
+        for k, i in enumerate(sorted(own[:count * each], key=lambda i: -sum(p[2] ** 2 for p in windows[i][1]))):
             turn, at = divmod(k, count)
             groups[i] = first + (at if turn % 2 == 0 else count - 1 - at)
         first += count
+        if last:
+            for i in over:
+                groups[i] = first
+            first += 1
     return groups
 
 
@@ -132,19 +141,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: st
         # A waiting document: its id, the ids not yet packed, how many came before them, its token count.
         waiting: list[tuple[int | None, np.ndarray, int, int]] = []
 
+        # Full windows that wait for their step group.
+        ready: list[tuple[int, list[tuple]]] = []
+
         def place(last: bool) -> pd.DataFrame:
-            nonlocal next_id, next_group, waiting
+            nonlocal next_id, next_group, waiting, ready
             windows, left = pack_lengths([len(w[1]) for w in waiting], contexts, last)
-            rows = []
-            for number, ((size, window), group) in enumerate(zip(windows, step_groups(windows))):
-                offset = 0
+            for size, window in windows:
+                pieces = []
                 for doc, start, length in window:
                     key, ids, before, total = waiting[doc]
-                    rows.append((key, before + start, length, zlib.crc32(ids[start: start + length]), total,
-                                 next_id + number, offset, size, next_group + group))
-                    offset += length
-            next_id += len(windows)
-            next_group += len(windows)
+                    pieces.append((key, before + start, length, zlib.crc32(ids[start: start + length]), total))
+                ready.append((size, pieces))
+            rows, groups = [], step_groups(ready, last=last, longest=contexts[0])
+            for (size, pieces), group in zip(ready, groups):
+                if group is not None:
+                    offset = 0
+                    for piece in pieces:
+                        rows.append((*piece, next_id, offset, size, next_group + group))
+                        offset += piece[2]
+                    next_id += 1
+            ready = [window for window, group in zip(ready, groups) if group is None]
+            next_group = 1 + max((r[-1] for r in rows), default=next_group - 1)
             waiting = [(waiting[d][0], waiting[d][1][s: s + n].copy(), waiting[d][2] + s, waiting[d][3])
                        for d, s, n in left]
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
@@ -159,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: st
                 if held >= BLOCK_TOKENS:
                     yield place(last=False)
                     held = 0
-        if waiting:
+        if waiting or ready:
             yield place(last=True)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(pack, PIECES)

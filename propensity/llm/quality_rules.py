@@ -113,6 +113,9 @@ def certify_cutoffs(labelled: DataFrame, false_rejection: float = 0.05,
     ``labelled`` holds ``statistics``, ``stratum`` and ``quality`` (1 good, 0 junk); rows with another quality, and
     those that fail the base rules, are ignored.  With at least ``1 - error`` confidence, the rules
     together reject at most ``false_rejection`` of the good documents of every stratum.
+
+    A symptom of ``TOP_STEP`` hundredths or more counts as ``TOP_STEP``: texts whose words average 100 characters or more are not
+    told apart by that symptom, so a stratum rejects all of them or none.
     """
     rows = labelled.where(F.col("quality").isin(0, 1) & ~base_failed(F.col("statistics")))
     rules = symptoms(F.col("statistics"))

@@ -9,6 +9,7 @@ known pair is left, the surviving symbols are the tokens.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -19,11 +20,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from propensity.llm.byte_tokens import SPLIT_PATTERN, byte_letters, read_byte_bpe
 
-#: Distinct pre-tokens whose counts a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct pre-tokens whose counts a task remembers before it starts afresh, and the longest one it remembers.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 100
+#: Bytes from which a pre-token is merged by itself, looking only at pairs that have changed.
+LONG = 2_000
 _NONE = np.iinfo(np.int64).max
 
 
+def _every_second(first: np.ndarray) -> np.ndarray:
+    """Which pairs merge, if ``first`` marks those that do not overlap the pair before: in "aaaa" every second, from the left."""
+    place = np.arange(len(first))
+    return (place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0
+
+
 class MergeTable:
     """Merge ranks as sorted arrays, for looking up many symbol pairs at once."""
 
@@ -49,9 +58,61 @@ class MergeTable:
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == pairs, self.rank[at], _NONE)
 
+    def merge_long(self, raw: bytes) -> int:
+        """Symbols left of one long pre-token.
+
+        Each round merges the lowest-ranked pair wherever it occurs, like ``merge``, but finds its places in a table by rank and
+        renews only the pairs beside them.
+        """
+        symbols, count = self.of_byte[np.frombuffer(raw, np.uint8)], len(raw)
+        after, before = np.arange(1, count + 1), np.arange(-1, count - 1)
+        rank = np.full(count, _NONE)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def renew(at: np.ndarray) -> None:
+            rank[at] = _NONE
+            at = at[after[at] < count]
+            found = self.ranks(symbols[at], symbols[after[at]])
+            rank[at] = found
+            at, found = at[found < _NONE], found[found < _NONE]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            starts = np.flatnonzero(np.diff(found, prepend=-1))
+            for number, own in zip(found[starts].tolist(), np.split(at, starts[1:])):
+                if number not in places:
+                    heapq.heappush(waiting, number)
+                    places[number] = []
+                places[number].append(own)
+
+        renew(np.arange(count))
+        left = count
+        while waiting:
+            lowest = heapq.heappop(waiting)
+            hits = np.unique(np.concatenate(places.pop(lowest)))
+            hits = hits[rank[hits] == lowest]
+            if not len(hits):
+                continue
+            hits = hits[_every_second(np.concatenate(([True], after[hits[:-1]] != hits[1:])))]
+            gone = after[hits]
+            symbols[hits], rank[gone], after[hits] = self.merged[lowest], _NONE, after[gone]
+            following = after[hits]
+            inner = following < count
+            before[following[inner]] = hits[inner]
+            left -= len(hits)
+            renew(np.unique(np.concatenate([hits, before[hits][before[hits] >= 0]])))
+        return left
+
     def merge(self, tokens: list[str]) -> np.ndarray:
         """Symbols left of each non-empty pre-token once all merges are done."""
         raw = [t.encode("utf-8", "surrogatepass") for t in tokens]
+        if long := [i for i, r in enumerate(raw) if len(r) >= LONG]:
+            counts = np.zeros(len(raw), np.int64)
+            counts[long] = [self.merge_long(raw[i]) for i in long]
+            short = np.setdiff1d(np.arange(len(raw)), long)
+            if len(short):
+                counts[short] = self.merge([tokens[i] for i in short])
+            return counts
         counts = np.fromiter(map(len, raw), np.int64, len(raw))
         symbols = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
         active, sizes = np.arange(len(raw)), counts.copy()
@@ -63,10 +124,7 @@ class MergeTable:
             lowest = np.minimum.reduceat(rank, np.cumsum(sizes) - sizes)
             hits = np.flatnonzero((rank == lowest[owner]) & (rank < _NONE))
             if len(hits):
-                # In a run such as "aaaa" the pairs overlap: every second one merges, from the left.
-                first = np.concatenate(([True], np.diff(hits) > 1))
-                run_start = np.maximum.accumulate(np.where(first, np.arange(len(hits)), 0))
-                hits = hits[(np.arange(len(hits)) - run_start) % 2 == 0]
+                hits = hits[_every_second(np.concatenate(([True], np.diff(hits) > 1)))]
             symbols[hits] = self.merged[rank[hits]]
             keep = np.ones(len(symbols), bool)
             keep[hits + 1] = False
@@ -89,7 +147,10 @@ class MergeTable:
         known = self.known
         if fresh := list({t for own in pieces for t in own}.difference(known)):
             known.update(zip(fresh, self.merge(fresh).tolist()))
-        return [n + sum(map(known.__getitem__, own)) for n, own in zip(totals, pieces)]
+        counts = [n + sum(map(known.__getitem__, own)) for n, own in zip(totals, pieces)]
+        for long in [t for t in fresh if len(t) > LONGEST_REMEMBERED]:
+            del known[long]
+        return counts
 
 
 @functools.lru_cache(maxsize=2)

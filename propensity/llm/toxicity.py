@@ -81,12 +81,10 @@ def _fit(bags: list[tuple[int, int, list[list[int]]]], words: list[str], steps:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_documents: int = 20_000, max_words: int = 5_000, steps: int = 300,
-                   penalty: float = 0.02) -> ToxicityModel:
+                   label_col: str = "toxic", max_documents: int = 20_000, steps: int = 300, penalty: float = 0.02) -> ToxicityModel:
     """Fit the model on labelled documents.
 
-    At most ``max_documents`` labelled rows are used, picked by a hash of their id, and
-    ``max_words`` marked words.  ``labels`` holds ``id_col`` and ``label_col`` (0 or 1); rows with a
+    At most ``max_documents`` labelled rows are used, picked by a hash of their id.  ``labels`` holds ``id_col`` and ``label_col`` (0 or 1); rows with a
     null in either are ignored.  Without both toxic and clean texts the result is a model that
     finds every text clean.
     """
@@ -111,7 +109,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     spread = F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
     words = [r["word"] for r in sample.mapInPandas(word_labels, "word string, toxic long, docs long")
              .groupBy("word").agg((lift / spread).alias("z"), F.sum("docs").alias("docs"))
-             .where("docs >= 4 and z > 2.5").orderBy(F.desc("z"), "word").limit(max_words).collect()]
+             .where("docs >= 4 and z > 2.5").orderBy(F.desc("z"), "word").collect()]
     numbers = {w: i for i, w in enumerate(words)}
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from propensity.sources.tables import materialize
 
-LONGEST_WORD = 24
+#: No part of a host name between dots is longer, so no word in one is.
+LONGEST_WORD = 63
 #: What separates words and names, in any script: all but letters, their accents and digits.
 _BETWEEN = r"[^\p{L}\p{M}\p{N}]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.llm import bucket_digest, ranked_search, vector_codes
+from propensity.llm import bucket_digest, byte_words, ranked_search, vector_codes
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -58,8 +58,8 @@ def test_search_equals_a_full_scan(spark, monkeypatch):
 
 def test_words_do_not_depend_on_the_stretch(monkeypatch):
     text = "Über alles, x1-y2 " * 40 + "z" * 300
-    monkeypatch.setattr(ranked_search, "STRETCH", 16)
-    assert [w.decode() for some in ranked_search.words(text.encode()) for w in some] == terms(text)
+    monkeypatch.setattr(byte_words, "STRETCH", 16)
+    assert [w.decode() for some in byte_words.words(text.encode()) for w in some] == terms(text)
 
 
 def test_buckets_are_pruned_only_when_out_of_reach():

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+import xxhash
 from pyspark.sql import functions as F
 
 from propensity.llm import (license_scan, merge_pieces, packing, quality_rules, simhash, token_counts, toxicity)
@@ -91,6 +92,63 @@ def test_packed_windows_are_full_and_step_groups_even():
         assert max(groups.values()) < 1.5 * np.mean(list(groups.values()))
 
 
+def test_step_groups_hold_equal_tokens(spark, bpe_path, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 30_000)
+    draw = random.Random(6)
+    rows = [(i, " ".join(draw.choices(["alpha", "beta", "x1", "é"], k=int(draw.lognormvariate(5, 1.2))))) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(docs, bpe_path, 1).toPandas()
+    tokens = pieces.groupby(["context_size", "step_group"])["length"].sum()
+    for _, groups in tokens.groupby(level=0):
+        assert set(groups.sort_index()[:-1]) <= {packing.GROUP_WINDOWS * 2048} and groups.iloc[-1] <= packing.GROUP_WINDOWS * 2048
+    assert len(tokens) > 10 and pieces["length"].sum() == pieces.drop_duplicates("id")["doc_tokens"].sum()
+
+
+def test_long_words_are_counted_like_short_ones(bpe_path, monkeypatch):
+    library, merges = tokenizers.Tokenizer.from_file(bpe_path), token_counts.load_merges(bpe_path)
+    draw = random.Random(7)
+    long = "".join(draw.choices("etaoinshrdlu", k=50_000))
+    assert merges.count([long, "a" * 9_999]) == [len(library.encode(t).ids) for t in (long, "a" * 9_999)]
+    assert not any(len(t) > token_counts.LONGEST_REMEMBERED for t in merges.known)
+    monkeypatch.setattr(token_counts, "LONG", 3)
+    for letters in ("ab", "aaabcing", "é中 "):
+        texts = ["".join(draw.choices(letters, k=n)) for n in range(1, 60)]
+        assert merges.count(texts) == [len(library.encode(t).ids) for t in texts]
+
+
+def test_notices_equal_an_exhaustive_search(monkeypatch):
+    monkeypatch.setattr(license_scan, "STRETCH", 1_024)
+    index = license_scan.TemplateIndex(LICENSE_TEXTS, 0.8, 0.999)
+    draw = random.Random(8)
+    filler = [f"word{i}" for i in range(500)]
+    for _, wording in LICENSE_TEXTS:
+        words = wording.split()
+        if len(words) > 20:
+            words[draw.randrange(len(words))] = "changed"
+        place = draw.randrange(3_000)
+        text = " ".join([*draw.choices(filler, k=place), *words, *draw.choices(filler, k=3_000 - place)])
+        hashes = license_scan.shingle_hashes(text)
+        held: dict[str, float] = defaultdict(float)
+        for known, own in zip(index.names, index.shingles):
+            held[known] = max(held[known], np.isin(own, hashes).mean())
+        found = index.scan(text)
+        assert bool(found) == (max(held.values()) >= 0.8)
+        for notice, share, start, _ in found:
+            assert held[notice] >= share >= 0.8 and abs(start - place) < len(words) + 10
+
+
+def test_fingerprints_equal_a_plain_count(docs, texts):
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    found = simhash.near_copy_groups(docs.where("doc_id is not null and doc_id <> 3"), shingle_words=4, max_distance=4).collect()
+    expected = {i: plain(t) for i, t in texts if i not in (None, 3)}
+    assert {r["id"]: r["fingerprint"] % (1 << 64) for r in found} == expected
+
+
 def test_merge_dropout_varies_but_decodes(docs, no_docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -92,3 +92,25 @@ def test_neighbours_reach_the_wanted_recall(spark):
         hits += len(set(best) & set(own["id"]))
     assert found["query_id"].nunique() == 60 and hits >= 0.9 * 600
     assert nearest_neighbours.nearest_neighbours(table.limit(0), table, 10).count() == 0
+
+
+def test_repeated_rows_cost_no_neighbour(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((60, 6))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist())] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(table, table, 10).collect()
+    hits = 0
+    for query in range(60):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        own = [r["id"] for r in found if r["query_id"] == query]
+        assert len(own) == len(set(own)) == 10
+        hits += len(set(own) & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 600
+
+
+def test_long_words_in_host_names():
+    long = "donaudampfschifffahrtsgesellschaft"
+    known = {(0, long): 5, (len(long), "shop"): 9}
+    assert url_filter.best_cut(long + "shop", known, 100) == [long, "shop"]
