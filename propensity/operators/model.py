@@ -23,6 +23,26 @@ def assemble_features(table: DataFrame, features: list[str] = FEATURE_COLUMNS) -
     return table.select(*keep, arr.alias("features"))
 
 
+def running_totals(counts: DataFrame, groups: list[str], value: str, sums: list[str], ranges: int | None = None) -> DataFrame:
+    """``counts`` plus ``{name}_before`` for each of ``sums``: its total over the group's rows with smaller ``value``.
+
+    Rows must differ in ``groups`` and ``value``.  They are cut into ranges of even size, each range adds up its own rows, and the
+    totals of earlier ranges come from a small table, so a large group is spread over many tasks.
+    """
+    n_ranges = ranges or max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    # Range bounds are sampled, so two evaluations may deal values out differently: the dealt
+    # table is stored before its ranges are both summed and joined.
+    ordered = materialize(
+        counts.repartitionByRange(n_ranges, *groups, value).withColumn("_range", F.spark_partition_id()), "ranges")
+    within = Window.partitionBy("_range", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy("_range", *groups).agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+    offsets = totals.select("_range", *groups, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    local = ordered.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in sums})
+    joined = local.join(offsets, ["_range", *groups])
+    return joined.withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"_{c}") for c in sums}).drop("_range", *[f"_{c}" for c in sums])
+
+
 def roc_auc(scored: DataFrame, score_col: str = "prob", label_col: str = "label",
             group_cols: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC (ties count half) per group, with ``rows`` and ``positives``.
@@ -30,27 +50,14 @@ def roc_auc(scored: DataFrame, score_col: str = "prob", label_col: str = "label"
     Empty classes give a null AUC.
     """
     groups = list(group_cols or [])
-    spark = scored.sparkSession
-    n_ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     y = F.col(label_col).cast("long")
     counts = scored.groupBy(*groups, F.col(score_col).alias("_s")).agg(
-        F.sum(y).alias("_pos"), (F.count(F.lit(1)) - F.sum(y)).alias("_neg")
-    )
-    # Range bounds are sampled, so two evaluations may deal values out differently: the dealt
-    # table is stored before its ranges are both summed and joined.
-    ordered = materialize(
-        counts.repartitionByRange(n_ranges, *groups, "_s").withColumn("_range", F.spark_partition_id()), "auc-ranges")
-    within = Window.partitionBy("_range", *groups).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(within), F.lit(0)))
-    totals = ordered.groupBy("_range", *groups).agg(F.sum("_neg").alias("_range_neg"))
-    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0))).drop("_range_neg")
-    joined = local.join(offsets, ["_range", *groups])
-    credit = F.col("_pos").cast("double") * (
-        (F.col("_offset") + F.col("_neg_before")).cast("double") + F.col("_neg").cast("double") / 2.0
+        F.sum(y).alias("pos"), (F.count(F.lit(1)) - F.sum(y)).alias("neg")
     )
+    joined = running_totals(counts, groups, "_s", ["neg"], ranges)
+    credit = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2.0)
     agg = joined.groupBy(*groups).agg(
-        F.sum(credit).alias("_credit"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("_negs")
+        F.sum(credit).alias("_credit"), F.sum("pos").alias("positives"), F.sum("neg").alias("_negs")
     )
     denom = F.col("positives").cast("double") * F.col("_negs").cast("double")
     return agg.select(
