@@ -2,7 +2,7 @@
 
 The package turns raw receipt logs into per-receipt feature tables (group
 statistics, tie-averaged ranks, calendar features), trains a boosted-tree
-redemption model with MLlib and scores new receipts.  Every operator is a
+redemption model on the cluster and scores new receipts.  Every operator is a
 ``DataFrame -> DataFrame`` function built from Spark SQL expressions, so the
 work runs distributed and is planned by Catalyst.
 
