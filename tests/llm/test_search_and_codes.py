@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from propensity.llm import bucket_digest, byte_words, ranked_search, vector_codes
 
