@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensity.operators.periods import LABEL_DAYS, TRAIN, day_text, window_label
+from propensity.operators.periods import GAP_DAYS, LABEL_DAYS, TRAIN, day_text, window_gap, window_label
 from propensity.operators.prepare import add_label, prepare
-from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts, received_text_between
+from propensity.sources.raw_logs import day_text_between, good_rows, read_raw_offers, read_raw_receipts
 from propensity.sources.tables import path_exists
 
 RECEIPTS = "coupon_receipts"
@@ -35,15 +35,22 @@ def prepared_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(good_rows(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers"))
 
 
-def label_window_rows(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
-                      days: int = LABEL_DAYS) -> DataFrame:
-    """Labelled training-log rows received in ``[start, start + days)``.
+def _rows_between(spark: SparkSession, data_dir: str, day_column: str, start: dt.date, days: int) -> DataFrame:
+    """Labelled training-log rows, cut down by a range on a raw day text that reaches the Parquet scan.
 
-    A text-range filter on the raw receipt day reaches the Parquet scan, so
-    row groups outside the window are skipped; the exact day filter follows.
+    Row groups outside the range are skipped; the exact day filter is left to the caller.
     """
     raw = read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS))
     end = start + dt.timedelta(days=days)
-    raw = raw.where(received_text_between(day_text(start), day_text(end)))
-    rows = add_label(prepare(good_rows(raw, "receipts")))
-    return window_label(rows, start, days)
+    return add_label(prepare(good_rows(raw.where(day_text_between(day_column, day_text(start), day_text(end))), "receipts")))
+
+
+def label_window_rows(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,
+                      days: int = LABEL_DAYS) -> DataFrame:
+    """Labelled training-log rows received in ``[start, start + days)``."""
+    return window_label(_rows_between(spark, data_dir, "date_received", start, days), start, days)
+
+
+def gap_window_rows(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.gap_start, days: int = GAP_DAYS) -> DataFrame:
+    """Labelled training-log rows purchased in ``[start, start + days)``, plain purchases included."""
+    return window_gap(_rows_between(spark, data_dir, "date_consumed", start, days), start, days)

@@ -28,7 +28,7 @@ from propensity.schema import (
     SCORE_TABLE_SCHEMA,
 )
 from propensity.sources.feature_store import scan_feature_table, sink_feature_table
-from propensity.sources.raw_logs import good_rows, read_raw_offers, read_raw_receipts, received_text_between
+from propensity.sources.raw_logs import day_text_between, good_rows, read_raw_offers, read_raw_receipts
 from propensity.sources.tables import commit_version, has_current, lasting_root, materialize, read_current, scratch_path
 
 PERIOD_ORDER = ["train", "validate", "score"]
@@ -177,7 +177,7 @@ def refresh_period_tables(spark: SparkSession, data_dir: str, store_dir: str | N
     first = min(PERIODS[n].label_start for n in ("train", "validate"))
     last = max(PERIODS[n].label_end() for n in ("train", "validate"))
     raw_r = read_raw_receipts(spark, log_path(spark, data_dir, RECEIPTS)).where(
-        received_text_between(day_text(first), day_text(last)))
+        day_text_between("date_received", day_text(first), day_text(last)))
     clean_r = good_rows(raw_r, "receipts")
     offers_clean = good_rows(read_raw_offers(spark, log_path(spark, data_dir, OFFERS)), "offers")
     prints = period_fingerprints(clean_r, offers_clean)

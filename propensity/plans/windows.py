@@ -14,12 +14,11 @@ from propensity.operators import group_stats as G
 from propensity.operators.calendar import add_calendar
 from propensity.operators.features import window_features as _window_features
 from propensity.operators.periods import GAP_DAYS, HISTORY_DAYS, LABEL_DAYS, TRAIN
-from propensity.operators.periods import window_gap as _window_gap
 from propensity.operators.prepare import onehot_distance as _onehot_distance
 from propensity.operators.prepare import prepare
 from propensity.operators.ranks import RANK_SPECS, midrank_table, with_rank_values
 from propensity.plans import reference_sql as R
-from propensity.plans.common import label_window_rows, labelled_receipts, prepared_offers
+from propensity.plans.common import gap_window_rows, label_window_rows, labelled_receipts, prepared_offers
 from propensity.schema import CLEAN_RECEIPT_COLUMNS, PREPARED_EXTRA_COLUMNS
 from propensity.sources.raw_logs import clean_receipts
 from propensity.plans.common import RECEIPTS, log_path
@@ -58,7 +57,7 @@ def window_history(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.hi
 def window_gap(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.gap_start,
                days: int = GAP_DAYS) -> DataFrame:
     """Labelled rows purchased in the 15-day gap window (plain purchases included)."""
-    return _window_gap(labelled_receipts(spark, data_dir), start, days).select(LABELLED_COLUMNS)
+    return gap_window_rows(spark, data_dir, start, days).select(LABELLED_COLUMNS)
 
 
 def window_features(spark: SparkSession, data_dir: str, start: dt.date = TRAIN.label_start,

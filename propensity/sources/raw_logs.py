@@ -141,12 +141,11 @@ def clean_offers(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return good_rows(read_raw_offers(spark, path, fmt), "offers")
 
 
-def received_text_between(start_text: str, end_text: str) -> Column:
-    """Cheap pre-filter on the raw receipt-day text, pushed down to the scan.
+def day_text_between(column: str, start_text: str, end_text: str) -> Column:
+    """Cheap pre-filter on a raw day text, pushed down to the scan.
 
     For valid texts (eight digits, optional ``.0``) the string order is the day
     order, so ``[start, end)`` on the text keeps exactly the valid rows whose
     day lies in the range; the exact day filter still runs after parsing.
     """
-    c = F.col("date_received")
-    return (c >= F.lit(start_text)) & (c < F.lit(end_text))
+    return (F.col(column) >= F.lit(start_text)) & (F.col(column) < F.lit(end_text))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensity.operators.model import roc_auc
+from propensity.operators.prior_counts import with_prior_counts
 from propensity.plans import monitoring, windows
 from propensity.schema import FEATURE_COLUMNS
 
@@ -99,7 +100,7 @@ def test_prior_counts_by_hand(spark):
         (None, 10, 100, day(9), None, 0),
     ], "user_id long, merchant_id long, coupon_id long, received_on date, consumed_on date, label int")
     got = {(r["user_id"], r["coupon_id"], r["received_on"].day): tuple(r)[5:] for r in
-           monitoring.with_prior_counts(log).collect()}
+           with_prior_counts(log).collect()}
     # Receipts and redemptions of user, merchant and coupon; the user's purchases; days since the last receipt.
     assert got == {
         (1, 100, 1): (0, 0, 0, 0, 0, 0, 0, None),

@@ -25,6 +25,12 @@ def test_window_scan_pushes_the_day_range(spark, small_dir, capsys):
     assert schemas and all("merchant_id" not in s for s in schemas)
 
 
+def test_gap_scan_pushes_the_purchase_day_range(spark, small_dir, capsys):
+    plan = _plan(windows.window_gap(spark, small_dir), capsys)
+    pushed = re.findall(r"PushedFilters: \[.*\]", plan)
+    assert any("GreaterThanOrEqual(date_consumed,20160501)" in p and "LessThan(date_consumed,20160516)" in p for p in pushed)
+
+
 def test_every_window_is_partitioned(spark, small_dir, capsys):
     for df in (feature_tables.feature_table(spark, small_dir), windows.merchant_ranks(spark, small_dir)):
         plan = _plan(df, capsys)
