@@ -9,7 +9,8 @@
 * ``commit_version`` / ``read_current`` store a table as numbered versions.
   A version counts only once Spark's job commit has written its ``_SUCCESS``
   marker, so a reader never sees a half-written table, and a rerun after a
-  stop simply writes the next version.
+  stop simply writes the next version.  Each writer's folder has a name of its
+  own, so two writers at once leave two whole versions.
 """
 
 from __future__ import annotations
@@ -92,37 +93,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, int, str]]:
+    """``(number, time of commit, path)`` of every version, oldest first; the time is -1 if it is not committed."""
     fs, p = _fs(spark, table_path)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            try:
-                number = int(name[len(_VERSION_PREFIX):])
-            except ValueError:
-                continue
-            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((number, done))
+        number = name.removeprefix(_VERSION_PREFIX).partition("-")[0]
+        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and number.isdigit():
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            committed = fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else -1
+            out.append((int(number), committed, f"{table_path.rstrip('/')}/{name}"))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the table's whole versions, the current one last.
+
+    Old versions stay until whoever owns the table deletes them, since another session may still read one.
+    """
+    return [path for _, committed, path in _versions(spark, table_path) if committed >= 0]
+
+
 def current_version_path(spark: SparkSession, table_path: str) -> str | None:
-    done = [n for n, ok in _versions(spark, table_path) if ok]
-    if not done:
-        return None
-    return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{done[-1]:08d}"
+    return next(reversed(committed_versions(spark, table_path)), None)
 
 
 def commit_version(df: DataFrame, table_path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                    **options) -> str:
-    """Write ``df`` as the next version of the table; return the version's path."""
-    spark = df.sparkSession
-    numbers = [n for n, _ in _versions(spark, table_path)]
-    nxt = (numbers[-1] + 1) if numbers else 1
-    path = f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{nxt:08d}"
+    """Write ``df`` as the next version of the table; return the version's path.
+
+    Writers that start from the same version get the same number, and the last of them to finish is current.
+    """
+    versions = _versions(df.sparkSession, table_path)
+    number = versions[-1][0] + 1 if versions else 1
+    path = f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").options(**options).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from propensity.plans.feature_tables import build_period_tables, refresh_period_tables
-from propensity.sources.tables import _versions
+from propensity.sources.tables import committed_versions
 
 
 def _multiset(df):
@@ -29,7 +29,7 @@ def test_refresh_rewrites_only_changed_periods(spark, small_dir, tmp_path):
 
     # a refresh with nothing appended writes nothing
     refresh_period_tables(spark, str(data), store).count()
-    assert [n for n, _ in _versions(spark, f"{store}/tables/train")] == [1]
+    assert len(committed_versions(spark, f"{store}/tables/train")) == 1
 
     # append receipts that fall in the train label window only
     raw = spark.read.parquet(f"{small_dir}/coupon_receipts.parquet")
@@ -37,7 +37,7 @@ def test_refresh_rewrites_only_changed_periods(spark, small_dir, tmp_path):
     extra.coalesce(1).write.mode("append").parquet(str(data / "coupon_receipts.parquet"))
 
     second = refresh_period_tables(spark, str(data), store)
-    assert [n for n, _ in _versions(spark, f"{store}/tables/train")] == [1, 2]
-    assert [n for n, _ in _versions(spark, f"{store}/tables/validate")] == [1]
-    assert [n for n, _ in _versions(spark, f"{store}/tables/score")] == [1]
+    assert len(committed_versions(spark, f"{store}/tables/train")) == 2
+    assert len(committed_versions(spark, f"{store}/tables/validate")) == 1
+    assert len(committed_versions(spark, f"{store}/tables/score")) == 1
     assert _multiset(second) == _multiset(build_period_tables(spark, str(data), str(tmp_path / "b2")))
