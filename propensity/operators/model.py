@@ -6,21 +6,27 @@ summed within each range, and the ranges are stitched with a small table of rang
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.schema import FEATURE_COLUMNS, ID_COLUMNS
 from propensity.sources.tables import materialize
 
 
+def feature_array(features: Iterable[str]) -> Column:
+    """The named columns as one ordered array of doubles; a null counts as -1."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in features])
+
+
 def assemble_features(table: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Ids, label (if present) and ``features``: the ordered array of doubles.
 
     A null feature (in practice only ``discount_rate``) becomes -1.
     """
-    arr = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in features])
     keep = [c for c in ID_COLUMNS + ["label"] if c in table.columns]
-    return table.select(*keep, arr.alias("features"))
+    return table.select(*keep, feature_array(features).alias("features"))
 
 
 def running_totals(counts: DataFrame, groups: list[str], value: str, sums: list[str], ranges: int | None = None) -> DataFrame:

@@ -1,14 +1,18 @@
 """Streaming ingest and counts equal the batch results, across restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.plans.common import table_path
+from propensity.operators.boosting import BoostingSettings, predict
+from propensity.operators.model import feature_array, roc_auc
+from propensity.operators.prior_counts import PRIOR_COLUMNS, with_prior_counts
+from propensity.plans.common import labelled_receipts, prepared_offers, table_path
 from propensity.schema import CLEAN_RECEIPT_COLUMNS
 from propensity.sources.raw_logs import bad_rows, good_rows, read_raw_receipts
-from propensity.streaming import counts, ingest
+from propensity.streaming import counts, ingest, scoring
 
 
 def _split_log(spark, src, folder, parts):
@@ -24,6 +28,17 @@ def _split_log(spark, src, folder, parts):
     return raw, paths
 
 
+FEW_TREES = BoostingSettings(rounds=100, max_depth=4, learning_rate=0.1)
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as if the query had stopped before it recorded its last batch."""
+    last = max((f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
 def _multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -44,12 +59,7 @@ def test_ingest_stream_restarts_without_loss_or_repeat(spark, split):
     for p in paths[:2]:
         os.link(p, source / os.path.basename(p))
     ingest.start_ingest(spark, str(source), "receipts", out, ckpt).awaitTermination()
-    # forget the last commit: the restarted query replays that batch
-    commits = sorted(f for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
-    os.remove(f"{ckpt}/commits/{commits[-1]}")
-    crc = f"{ckpt}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
+    _forget_last_commit(ckpt)  # the restarted query replays that batch
     for p in paths[2:]:
         os.link(p, source / os.path.basename(p))
     ingest.start_ingest(spark, str(source), "receipts", out, ckpt).awaitTermination()
@@ -81,3 +91,38 @@ def test_offer_stream_equals_batch_ingest(spark, small_dir, tmp_path):
     raw = read_raw_offers(spark, table_path(small_dir, "coupon_offers"))
     assert _multiset(got) == _multiset(good_rows(raw, "offers"))
     assert ingest.read_quarantined(spark, out, "offers").count() == bad_rows(raw, "offers").count()
+
+
+def test_arriving_offers_are_scored_once_with_earlier_days_only(spark, small_dir, tmp_path):
+    out, source, ckpt = (str(tmp_path / n) for n in ("out", "source", "ckpt"))
+    scoring.prepare_scoring(read_raw_receipts(spark, table_path(small_dir, "coupon_receipts")), out, FEW_TREES)
+    model_versions = os.listdir(f"{out}/model")
+    offers = spark.read.parquet(table_path(small_dir, "coupon_offers"))
+    day = F.coalesce("date_received", F.lit(""))
+    tenth, odd_user = day.startswith("20160710"), F.col("user_id") % 2 == 1
+    # The tenth of July arrives in two deliveries.
+    deliveries = [(day < "20160710") | (tenth & odd_user), tenth & ~odd_user, (day >= "20160711")]
+    for chosen in deliveries:
+        offers.where(chosen).coalesce(1).write.mode("append").parquet(source)
+        scoring.start_scoring(spark, source, out, ckpt, FEW_TREES).awaitTermination()
+        _forget_last_commit(ckpt)
+    scoring.start_scoring(spark, source, out, ckpt, FEW_TREES).awaitTermination()
+    scoring.prepare_scoring(read_raw_receipts(spark, table_path(small_dir, "coupon_receipts")), out, FEW_TREES)
+    assert os.listdir(f"{out}/model") == model_versions
+
+    received = prepared_offers(spark, small_dir).withColumns(
+        {"consumed_on": F.lit(None).cast("date"), "label": F.lit(0), "offered": F.lit(True)})
+    log = labelled_receipts(spark, small_dir).withColumn("offered", F.lit(False))
+    want = with_prior_counts(log.unionByName(received), ("offered",)).where("offered").drop("offered", "label")
+    got = scoring.read_scored(spark, out)
+    assert _multiset(got.drop("prob")) == _multiset(want)
+    assert got.where("prob between 0 and 1").count() == got.count()
+
+
+def test_model_on_prior_counts_ranks_later_receipts(spark, medium_dir):
+    log = labelled_receipts(spark, medium_dir)
+    cut = F.lit(dt.date(2016, 5, 16))
+    model = scoring.fit_on_prior_counts(log.where(F.col("received_on") < cut), FEW_TREES)
+    later = with_prior_counts(log, tuple(scoring.DISCOUNT_COLUMNS)).where(F.col("received_on") >= cut)
+    scored = predict(model, later.select("label", feature_array(scoring.FEATURES).alias("features")))
+    assert roc_auc(scored).first()["auc"] >= 0.55
