@@ -20,6 +20,8 @@ STRETCH = 1 << 20
 LENGTH_WEIGHT = 16
 #: Difference of independent digests: two random quartiles are 1.25 apart on average.
 UNRELATED = 1.25 * BUCKETS
+#: Every other bit of a long, the lowest included.
+EVEN_BITS = 0x5555_5555_5555_5555
 _MIX = np.uint32(2_654_435_761)  # 2 ** 32 over the golden ratio
 
 
@@ -43,26 +45,24 @@ def _digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield texts.map(digest)
 
 
-def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    if not len(left):
-        return pd.Series([], dtype="float64")
-    a, b = (np.frombuffer(bytes.fromhex("".join(side)), np.uint8).reshape(len(side), -1).astype(np.int64)
-            for side in (left, right))
-    apart = sum(np.abs((a[:, :-1] >> bit & 3) - (b[:, :-1] >> bit & 3)).sum(1) for bit in (0, 2, 4, 6))
-    apart = apart + LENGTH_WEIGHT * np.abs(a[:, -1] - b[:, -1])
-    return pd.Series(1 - np.minimum(apart / UNRELATED, 1))
-
-
 def text_digest(text: Column | str) -> Column:
     """Digest of a text column; equal texts have equal digests.  A null text counts as empty."""
     return F.pandas_udf(_digests, "string")(F.coalesce(text, F.lit("")))
 
 
+def _steps(side: Column | str, at: int) -> list[Column]:
+    """32 buckets from the ``at``-th on as three numbers, whose bits say if a bucket's quartile is at least 1, 2 and 3."""
+    pairs = F.conv(F.substring(side, at // 2 + 1, 16), 16, -10).cast("long")
+    high, low = F.shiftrightunsigned(pairs, 1).bitwiseAND(EVEN_BITS), pairs.bitwiseAND(EVEN_BITS)
+    return [high.bitwiseOR(low), high, high.bitwiseAND(low)]
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two digests are: 1 if equal, around 0 for unrelated texts.  Null if either is null."""
-    empty = F.lit("0" * (BUCKETS // 2 + 2))
-    alike = F.pandas_udf(_likeness, "double")(F.coalesce(left, empty), F.coalesce(right, empty))
-    return F.when(F.isnotnull(left) & F.isnotnull(right), alike)
+    apart = sum(F.bit_count(a.bitwiseXOR(b)) for at in range(0, BUCKETS, 32) for a, b in zip(_steps(left, at), _steps(right, at)))
+    lengths = [F.conv(F.substring(side, BUCKETS // 2 + 1, 2), 16, 10).cast("int") for side in (left, right)]
+    apart = apart + LENGTH_WEIGHT * F.abs(lengths[0] - lengths[1])
+    return F.when(F.isnotnull(left) & F.isnotnull(right), 1 - F.least(apart / UNRELATED, F.lit(1.0)))
 
 
 def fingerprint_texts(docs: DataFrame, text_col: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -111,6 +111,13 @@ def test_likeness_follows_the_edit(spark):
     there = [r["there"] for r in found]
     assert there == [r["back"] for r in found] and there[4] is None
     assert 1 == there[0] > there[1] > there[2] > there[3] >= 0
+    assert there[:4] == [brute_likeness(a, b) for _, a, b in rows[:4]]
+
+
+def brute_likeness(left, right):
+    levels = [[int(d, 16) >> shift & 3 for d in side[:-2] for shift in (2, 0)] for side in (left, right)]
+    apart = sum(abs(a - b) for a, b in zip(*levels)) + 16 * abs(int(left[-2:], 16) - int(right[-2:], 16))
+    return 1 - min(apart / 320, 1)
 
 
 def brute_codes(whole, parts, entries, rounds):
