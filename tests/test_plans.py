@@ -52,3 +52,16 @@ def test_no_cross_joins(spark, small_dir, capsys):
     for job in jobs:
         plan = _plan(job(spark, small_dir), capsys)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_window_rows_move_once_for_each_owner(spark, small_dir):
+    """However large the tables, the wide rows are dealt out by pair, merchant, coupon and user, and not again to drop repeats."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = feature_tables.feature_table(spark, small_dir)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    assert plan.count("LeftOuter") == 4 and len(moved) <= 20
+    assert "Exchange" not in plan[:plan.index("LeftOuter")]

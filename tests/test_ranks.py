@@ -1,10 +1,12 @@
 """Tie-averaged ranks: frequency-table form against window form and a brute force."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from propensity.operators.ranks import midrank_table, midrank_window
+from propensity.operators.ranks import midrank_maps, midrank_table, midrank_window
 
 groups = st.lists(st.tuples(st.integers(0, 3), st.integers(-1, 4)), min_size=1, max_size=40)
 
@@ -94,3 +96,16 @@ def test_strict_statistics_against_brute_force(spark, rows):
             assert r["user_distance_mean"] == mean
             assert (r["user_distance_max"], r["user_distance_min"]) == (max(ds), min(ds))
             assert abs(r["user_distance_var"] - sum((d - mean) ** 2 for d in ds) / len(ds)) < 1e-12
+
+
+def test_ranks_of_all_values_from_one_count(spark):
+    draw = random.Random(5)
+    rows = spark.createDataFrame([(draw.randint(0, 6), draw.randint(-1, 5), draw.choice([0.0, 0.5, 0.9])) for _ in range(400)],
+                                 "k long, distance int, rate double")
+    values = {"near": "distance", "cheap": "rate"}
+    found = midrank_maps(rows, "k", values, {"near": "near_cnt"}).collect()
+    for name, value in values.items():
+        table = midrank_table(rows, ["k"], value, name, "near_cnt" if name == "near" else None)
+        expected = {(r["k"], r[value]): r.asDict() for r in table.collect()}
+        got = {(r["k"], v): {"k": r["k"], value: v} | ranks.asDict() for r in found for v, ranks in r[f"_{name}"].items()}
+        assert got == expected
