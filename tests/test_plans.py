@@ -55,7 +55,7 @@ def test_no_cross_joins(spark, small_dir, capsys):
 
 
 def test_window_rows_move_once_for_each_owner(spark, small_dir):
-    """However large the tables, the wide rows are dealt out by pair, merchant, coupon and user, and not again to drop repeats."""
+    """However large the tables, the rows are dealt out by merchant, coupon and user, and not again for user features or repeats."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         table = feature_tables.feature_table(spark, small_dir)
@@ -63,5 +63,5 @@ def test_window_rows_move_once_for_each_owner(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     moved = [line for line in plan.splitlines() if "Exchange" in line]
-    assert plan.count("LeftOuter") == 4 and len(moved) <= 20
-    assert "Exchange" not in plan[:plan.index("LeftOuter")]
+    assert plan.count("LeftOuter") == 2 and len(moved) <= 13
+    assert plan[:plan.index("LeftOuter")].count("Exchange") == 1
