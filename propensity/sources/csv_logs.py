@@ -34,9 +34,9 @@ def csv_record(*columns: Column | str) -> Column:
 
 
 def write_csv_log(log: DataFrame, path: str) -> None:
-    """Write a raw log as CSV; read it with ``null_text=None`` and nothing has changed."""
+    """Write a raw log as gzipped CSV; read it with ``null_text=None`` and nothing has changed."""
     log.select(*export_columns(log)).write.options(
-        header=True, maxRecordsPerFile=FILE_RECORDS, **_KEEP_SPACE).csv(path)
+        header=True, maxRecordsPerFile=FILE_RECORDS, compression="gzip", **_KEEP_SPACE).csv(path)
 
 
 def record_fields(record: Column, null_text: str | None) -> Column:

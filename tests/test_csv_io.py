@@ -139,3 +139,11 @@ def test_wide_crosstab(spark):
     wide = {r["user_id"]: r for r in user_discount_crosstab_wide(df, ["20:5", "0.9"]).collect()}
     assert (wide[1]["20:5"], wide[1]["0.9"]) == (2, 1)
     assert wide[2]["20:5"] is None and wide[2]["0.9"] == 1
+
+
+def test_exported_logs_are_gzipped_and_read_back(spark, small_dir, tmp_path):
+    log = spark.read.parquet(table_path(small_dir, RECEIPTS))
+    write_csv_log(log, f"{tmp_path}/log.csv")
+    assert list(tmp_path.glob("log.csv/*.csv.gz")) and not list(tmp_path.glob("log.csv/*.csv"))
+    back = read_raw_receipts(spark, f"{tmp_path}/log.csv", null_text=None).select(log.columns)
+    assert back.count() == log.count() and back.exceptAll(log).count() == 0
