@@ -65,3 +65,14 @@ def test_window_rows_move_once_for_each_owner(spark, small_dir):
     moved = [line for line in plan.splitlines() if "Exchange" in line]
     assert plan.count("LeftOuter") == 2 and len(moved) <= 13
     assert plan[:plan.index("LeftOuter")].count("Exchange") == 1
+
+
+def test_window_summary_joins_nothing_by_user(spark, small_dir):
+    """Each of the two windows meets a table of merchants and one of coupons, however large they are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = feature_tables.period_label_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert len(joined) == 4 and not any("user_id" in line for line in joined)
